@@ -1,0 +1,28 @@
+"""Reference SQL (DuckDB dialect) for the readings of the macro table."""
+
+from __future__ import annotations
+
+from panelspark.plans.marts_sql import MACRO_CTES, pct, round_even
+
+GDP_PER_CAPITA_SQL = f"""WITH {MACRO_CTES}
+SELECT country, year, gdp / nullif(population, 0) AS gdp_per_capita FROM macro"""
+
+GDP_GROWTH_ALL_COUNTRIES_SQL = f"""WITH {MACRO_CTES},
+ranked AS (
+    SELECT country, year, gdp,
+           row_number() OVER (PARTITION BY country ORDER BY year, gdp NULLS FIRST) AS rn
+    FROM macro
+)
+SELECT a.country, a.year, a.gdp, b.year AS prev_year, b.gdp AS prev_gdp,
+       {round_even(pct('a.gdp', 'b.gdp'), 2)} AS gdp_growth_pct
+FROM ranked a JOIN ranked b ON a.country = b.country AND a.rn = b.rn + 1"""
+
+LATEST_GINI_SQL = f"""WITH {MACRO_CTES}
+SELECT country, CAST(max(year) AS INTEGER) AS gini_year, arg_max(gini, year) AS gini
+FROM macro WHERE gini IS NOT NULL GROUP BY country"""
+
+MACRO_COVERAGE_SQL = f"""WITH {MACRO_CTES}
+SELECT country, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       CAST(count(gdp) AS BIGINT) AS gdp_years,
+       CAST(max(year) - min(year) + 1 - count(gdp) AS BIGINT) AS missing_gdp_years
+FROM macro GROUP BY country"""
