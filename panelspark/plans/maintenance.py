@@ -51,49 +51,51 @@ def append_mart_twice(spark: SparkSession, mart: DataFrame, path: str) -> DataFr
 # ---------------------------------------------------------------------------
 # Resumable year-by-year backfill
 
-def completed_years(spark: SparkSession, progress_path: str) -> set[int]:
-    """Years recorded as written by earlier runs of the backfill."""
+def completed_steps(spark: SparkSession, progress_path: str) -> set[str]:
+    """Steps recorded as finished by earlier runs of the backfill."""
     try:
-        rows = spark.read.schema("year INT").parquet(progress_path).distinct().collect()
+        rows = spark.read.schema("step STRING").parquet(progress_path).distinct().collect()
     except AnalysisException:
         return set()
-    return {r.year for r in rows}
+    return {r.step for r in rows}
 
 
-def _year_filtered(inputs: PanelInputs, year: int) -> PanelInputs:
-    # Range predicates on the raw columns reach the Parquet scans as pushed
-    # filters, so each year reads only row groups that can hold it.
-    start, end = datetime(year, 1, 1), datetime(year + 1, 1, 1)
-    prices = inputs.food_prices.filter((F.col("date_from") >= F.lit(start))
-                                       & (F.col("date_from") < F.lit(end)))
-    payroll = inputs.payroll.filter(F.col("payroll_year") == F.lit(year))
-    return inputs.with_reports(payroll, prices)
+def _record(spark: SparkSession, progress_path: str, step: str) -> None:
+    spark.createDataFrame([(step,)], "step STRING").write.mode("append").parquet(progress_path)
 
 
-def backfill_mart(spark: SparkSession, inputs: PanelInputs, table_path: str,
-                  progress_path: str, params: PanelParams = DEFAULT,
-                  max_years: int | None = None) -> list[int]:
+def backfill_mart(spark: SparkSession, inputs: PanelInputs, table_path: str, work_dir: str,
+                  params: PanelParams = DEFAULT, max_years: int | None = None) -> list[int]:
     """Write the mart one year partition at a time, recording each finished year.
 
-    A restarted run skips recorded years. Each year's partition is replaced
-    as a whole, so rewriting a year after a stop between the write and the
-    record never doubles its rows. ``max_years`` bounds one run's work.
-    Returns the years written by this run.
+    The raw reports are read once, into exact per-group sums stored under
+    ``work_dir``; each year's partition is then built from that year's sums
+    alone. A restarted run reuses the stored sums and skips recorded years.
+    A year's partition is replaced as a whole, so rewriting a year after a
+    stop between its write and its record never doubles rows. ``max_years``
+    bounds one run's work. Returns the years written by this run.
     """
-    years_df = (inputs.payroll.select(F.col("payroll_year").alias("year"))
-                .filter(F.col("year").isNotNull()).distinct())
-    # The candidate years are one small integer per calendar year.
-    candidates = sorted(r.year for r in years_df.collect())
-    done = completed_years(spark, progress_path)
+    progress = f"{work_dir}/progress"
+    wages_path, prices_path = f"{work_dir}/wage_sums", f"{work_dir}/price_sums"
+    done = completed_steps(spark, progress)
+    if "sums" not in done:
+        wage_state(inputs, params).write.mode("overwrite").parquet(wages_path)
+        price_state(inputs).write.mode("overwrite").parquet(prices_path)
+        _record(spark, progress, "sums")
+    wages = spark.read.parquet(wages_path)
+    prices = spark.read.parquet(prices_path)
+    # One small integer per calendar year that has wages.
+    candidates = sorted(r.year for r in wages.select("year").distinct().collect())
     written: list[int] = []
     for year in candidates:
-        if year in done:
+        if f"year={year}" in done:
             continue
         if max_years is not None and len(written) >= max_years:
             break
-        mart = marts.mart_from_inputs(_year_filtered(inputs, year), params)
-        _overwrite_years(storage.conform(mart, schemas.MART), table_path)
-        spark.createDataFrame([(year,)], "year INT").write.mode("append").parquet(progress_path)
+        mart = mart_from_state(wages.filter(F.col("year") == year),
+                               prices.filter(F.col("year") == year), inputs)
+        _overwrite_years(mart, table_path)
+        _record(spark, progress, f"year={year}")
         written.append(year)
     return written
 
@@ -233,7 +235,7 @@ def mart_append_rerun_job(spark, data_dir):
 def partitioned_mart_backfill_job(spark, data_dir):
     inputs = PanelInputs.load(spark, data_dir)
     run = storage.new_run_dir(spark, "mart-backfill")
-    backfill_mart(spark, inputs, f"{run}/mart", f"{run}/progress")
+    backfill_mart(spark, inputs, f"{run}/mart", f"{run}/work")
     return read_partitioned_mart(spark, f"{run}/mart")
 
 
