@@ -43,12 +43,27 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def whole_units(value: Column, scale: int) -> Column:
     """A value with at most ``scale`` decimals as an exact whole number of units."""
-    return F.rint(value * F.lit(float(10**scale))).cast(DecimalType(18, 0))
+    return F.rint(value * F.lit(float(10**scale))).cast(LongType())
+
+
+# Whole units are summed in three 23-bit limbs, each as a plain long: the
+# aggregation buffers stay fixed-width longs (fast hash aggregation with
+# map-side combining), and no limb sum can overflow before a group holds
+# about 10^12 rows. The limbs are recombined once per group as a decimal.
+_LIMB_BITS = 23
+_LIMB_MASK = (1 << _LIMB_BITS) - 1
 
 
 def units_sum(value: Column, scale: int) -> Column:
-    """Aggregate: exact sum of ``value`` in whole units (decimal, no overflow)."""
-    return F.sum(whole_units(value, scale))
+    """Aggregate: exact sum of ``value`` in whole units, as DECIMAL(38, 0)."""
+    u = whole_units(value, scale)
+    low = F.sum(u.bitwiseAND(F.lit(_LIMB_MASK)))
+    mid = F.sum(F.shiftright(u, _LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK)))
+    high = F.sum(F.shiftright(u, 2 * _LIMB_BITS))
+    dec = DecimalType(38, 0)
+    return (low.cast(dec)
+            + mid.cast(dec) * F.lit(1 << _LIMB_BITS).cast(dec)
+            + high.cast(dec) * F.lit(1 << (2 * _LIMB_BITS)).cast(dec)).cast(dec)
 
 
 def mean_from_units(total: Column, count: Column, scale: int, digits: int) -> Column:
