@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import percent_change, round_half_even, safe_ratio
 from panelspark.operators import panel
+from panelspark import schemas
 from panelspark.plans import marts
 from panelspark.plans.params import DEFAULT, PanelParams
+from panelspark.sources import storage
 from panelspark.sources.tables import PanelInputs
 
 
@@ -351,13 +353,26 @@ def panel_gaps(wages: DataFrame, prices: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 
+def stored_mart(spark: SparkSession, inputs: PanelInputs,
+                params: PanelParams = DEFAULT) -> DataFrame:
+    """The mart computed once, stored in a fresh run folder and read back.
+
+    Questions read the mart several times (series, boundary years, years of
+    the GDP filter); reading the small stored table keeps each branch from
+    rescanning and re-aggregating the raw reports, and cuts the lineage.
+    """
+    path = storage.new_run_dir(spark, "question-mart") + "/mart"
+    marts.mart_from_inputs(inputs, params).write.parquet(path)
+    return storage.read_back(spark, path, schemas.MART)
+
+
 def _mart(spark: SparkSession, data_dir: str, params: PanelParams = DEFAULT) -> DataFrame:
-    return marts.mart_from_inputs(PanelInputs.load(spark, data_dir), params)
+    return stored_mart(spark, PanelInputs.load(spark, data_dir), params)
 
 
 def _mart_and_macro(spark: SparkSession, data_dir: str, params: PanelParams = DEFAULT):
     inputs = PanelInputs.load(spark, data_dir)
-    return marts.mart_from_inputs(inputs, params), marts.macro_from_inputs(inputs, params)
+    return stored_mart(spark, inputs, params), marts.macro_from_inputs(inputs, params)
 
 
 def distinct_wage_series_job(spark, data_dir):

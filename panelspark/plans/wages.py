@@ -11,8 +11,9 @@ from panelspark.plans import marts
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources.tables import PanelInputs
 
-# Relative rank error 1/10000 of the quantile sketch, well inside 1 % of n.
-QUANTILE_ACCURACY = 10000
+# The sketch's rank error is at most n / accuracy: 0.5 % of n, half the
+# 1 % the quantile reports allow. A finer sketch costs time and memory.
+QUANTILE_ACCURACY = 200
 
 
 def payroll_labelled(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,
