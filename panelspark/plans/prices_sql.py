@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelspark.plans.marts_sql import round_even, units, units_mean
+from panelspark.plans.marts_sql import pct, round_even, units, units_mean
 
 VALID_PRICE_OBSERVATIONS_SQL = """SELECT id, category_code, CAST(year(date_from) AS INTEGER) AS year,
        value
@@ -77,3 +77,14 @@ medians AS (
 SELECT c.id, c.reported_at, c.category_code, c.date_from, c.value, m.week_median
 FROM considered c JOIN medians m USING (category_code, date_from)
 WHERE c.value > m.week_median * 3.0 OR c.value < m.week_median / 3.0"""
+
+REGIONAL_PRICE_GROWTH_SQL = f"""WITH {_REGIONAL},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY region_code, item
+                                 ORDER BY year, avg_price NULLS FIRST) AS rn
+    FROM regional
+)
+SELECT a.region_code, a.item, a.year, a.avg_price, b.year AS prev_year,
+       b.avg_price AS prev_avg_price, {round_even(pct('a.avg_price', 'b.avg_price'), 1)} AS growth_pct
+FROM ranked a JOIN ranked b
+  ON a.region_code = b.region_code AND a.item = b.item AND a.rn = b.rn + 1"""

@@ -350,6 +350,24 @@ def panel_gaps(wages: DataFrame, prices: DataFrame) -> DataFrame:
             .unionByName(itm.select(F.lit("item").alias("kind"), "name", "missing_year")))
 
 
+def basket_cost(mart: DataFrame) -> DataFrame:
+    """Cost of one pack of every food priced that year, against the mean wage.
+
+    ``basket_cost`` sums the year's item prices (2 decimals), ``avg_wage`` is
+    the mean over the year's industry wages (0 decimals) and ``share_pct`` the
+    part of that wage the basket takes (2 decimals). ``items`` says how many
+    foods the year's basket holds, since the set can change between years.
+    """
+    basket = (price_series(mart).groupBy("year")
+              .agg(F.count("*").alias("items"), F.sum("avg_price").alias("_cost")))
+    wage = wage_series(mart).groupBy("year").agg(F.avg("avg_wage").alias("_wage"))
+    out = basket.join(wage, "year", "inner")
+    cost = round_half_even(F.col("_cost"), 2)
+    wage_r = round_half_even(F.col("_wage"), 0)
+    return out.select("year", "items", cost.alias("basket_cost"), wage_r.alias("avg_wage"),
+                      round_half_even(safe_ratio(cost, wage_r) * 100, 2).alias("share_pct"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -489,3 +507,7 @@ def panel_gaps_job(spark, data_dir):
                                i.payroll_calculations)
     prices = marts.annual_prices(i.food_prices, i.price_categories)
     return panel_gaps(wages, prices)
+
+
+def basket_cost_job(spark, data_dir):
+    return basket_cost(_mart(spark, data_dir))

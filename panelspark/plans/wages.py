@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import PAYROLL_SCALE, exact_mean, mean_from_units, round_half_even
 from panelspark.functions import safe_ratio
+from panelspark.operators import panel
 from panelspark.plans import marts
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources.tables import PanelInputs
@@ -45,6 +46,24 @@ def quarterly_wages(payroll: DataFrame, industries: DataFrame, value_types: Data
                       .alias("avg_wage"))
 
 
+def quarterly_wage_growth(quarterly: DataFrame) -> DataFrame:
+    """Each industry code's quarterly wage against its previous available quarter.
+
+    Quarters are ordered on one running index (year * 4 + quarter), so a
+    missing quarter is skipped, not filled; growth has 1 decimal.
+    """
+    series = quarterly.select("industry_code", "year", "quarter", "avg_wage",
+                              (F.col("year") * 4 + F.col("quarter") - 1).alias("_period"))
+    changes = panel.period_change(series, ["industry_code"], "_period", "avg_wage",
+                                  "_prev_period", "prev_avg_wage")
+    prev = F.col("_prev_period")
+    return changes.select(
+        "industry_code", "year", "quarter", "avg_wage",
+        F.floor(prev / 4).cast("int").alias("prev_year"),
+        (F.pmod(prev, F.lit(4)) + 1).cast("int").alias("prev_quarter"),
+        "prev_avg_wage", round_half_even(F.col("change"), 1).alias("growth_pct"))
+
+
 def fte_vs_physical_wages(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,
                           calculations: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Head-count wage beside full-time-equivalent wage, and their ratio (4 decimals)."""
@@ -149,3 +168,7 @@ def quarter_completeness_job(spark, data_dir):
 def national_wage_totals_job(spark, data_dir):
     payroll, _, value_types, calculations = _lookups(spark, data_dir)
     return national_wage_totals(payroll, value_types, calculations)
+
+
+def quarterly_wage_growth_job(spark, data_dir):
+    return quarterly_wage_growth(quarterly_wages(*_lookups(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelspark.plans.marts_sql import annual_wages_ctes, round_even, units, units_mean
+from panelspark.plans.marts_sql import annual_wages_ctes, pct, round_even, units, units_mean
 
 _KEPT = """FROM payroll p
 JOIN industry_branches i ON p.industry_branch_code = i.code
@@ -61,3 +61,14 @@ FROM (
       AND p.industry_branch_code IS NULL
     GROUP BY 1
 )"""
+
+QUARTERLY_WAGE_GROWTH_SQL = f"""WITH q AS ({QUARTERLY_WAGES_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY industry_code
+                                 ORDER BY year, quarter, avg_wage NULLS FIRST) AS rn
+    FROM q
+)
+SELECT a.industry_code, a.year, a.quarter, a.avg_wage, b.year AS prev_year,
+       b.quarter AS prev_quarter, b.avg_wage AS prev_avg_wage,
+       {round_even(pct('a.avg_wage', 'b.avg_wage'), 1)} AS growth_pct
+FROM ranked a JOIN ranked b ON a.industry_code = b.industry_code AND a.rn = b.rn + 1"""
