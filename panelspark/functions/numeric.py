@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType
 
 # Decimals kept exactly when a value is converted to whole units: prices are
 # reported in hundredths, headcounts (in thousands) in thousandths.
@@ -41,9 +40,9 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def whole_units(value: Column, scale: int) -> Column:
-    """A value with at most ``scale`` decimals as an exact whole number of units."""
-    return F.rint(value * F.lit(float(10**scale))).cast(LongType())
+def whole_units(value: str, scale: int) -> str:
+    """SQL for a value with at most ``scale`` decimals as a whole number of units."""
+    return f"CAST(rint(({value}) * {10**scale}D) AS BIGINT)"
 
 
 # Whole units are summed in three 23-bit limbs, each as a plain long: the
@@ -52,47 +51,52 @@ def whole_units(value: Column, scale: int) -> Column:
 # about 10^12 rows. The limbs are recombined once per group as a decimal.
 _LIMB_BITS = 23
 _LIMB_MASK = (1 << _LIMB_BITS) - 1
+_DEC = "DECIMAL(38,0)"
 
 
-def units_sum(value: Column, scale: int) -> Column:
-    """Aggregate: exact sum of ``value`` in whole units, as DECIMAL(38, 0)."""
+def units_sum(value: str, scale: int) -> Column:
+    """Aggregate: exact sum of the SQL expression ``value`` in whole units, DECIMAL(38,0).
+
+    Built as one SQL expression (a single call into the JVM) rather than from
+    dozens of column operations, which keeps plan construction cheap.
+    """
     u = whole_units(value, scale)
-    low = F.sum(u.bitwiseAND(F.lit(_LIMB_MASK)))
-    mid = F.sum(F.shiftright(u, _LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK)))
-    high = F.sum(F.shiftright(u, 2 * _LIMB_BITS))
-    dec = DecimalType(38, 0)
-    return (low.cast(dec)
-            + mid.cast(dec) * F.lit(1 << _LIMB_BITS).cast(dec)
-            + high.cast(dec) * F.lit(1 << (2 * _LIMB_BITS)).cast(dec)).cast(dec)
+    low = f"CAST(sum({u} & {_LIMB_MASK}) AS {_DEC})"
+    mid = f"CAST(sum(shiftright({u}, {_LIMB_BITS}) & {_LIMB_MASK}) AS {_DEC})"
+    high = f"CAST(sum(shiftright({u}, {2 * _LIMB_BITS})) AS {_DEC})"
+    return F.expr(f"CAST({low} + {mid} * CAST({1 << _LIMB_BITS} AS {_DEC}) "
+                  f"+ {high} * CAST({1 << (2 * _LIMB_BITS)} AS {_DEC}) AS {_DEC})")
 
 
-def mean_from_units(total: Column, count: Column, scale: int, digits: int) -> Column:
+def mean_from_units(total: str, count: str, scale: int, digits: int) -> Column:
     """Exact mean ``total / count`` of unit sums, rounded half-even to ``digits``.
 
-    ``total`` is a sum of whole units of ``10^-scale``. The division is done on
-    integers: with ``d = count * 10^(scale - digits)``, ``q = floor(total / d)``
-    and ``r = total - q * d``, the result rounds up when ``2r > d``, down when
-    ``2r < d`` and to the even neighbour on a tie. Null when ``count`` is 0.
+    ``total`` and ``count`` are SQL expressions (column names, or aggregates
+    such as ``sum(units)``); ``total`` counts whole units of ``10^-scale``.
+    The division is done on integers: with ``d = count * 10^(scale - digits)``,
+    ``q = floor(total / d)`` and ``r = total - q * d``, the result rounds up
+    when ``2r > d``, down when ``2r < d`` and to the even neighbour on a tie.
+    Null when ``count`` is 0.
     """
     if digits > scale:
         raise ValueError("digits must not exceed the unit scale")
     step = 10 ** (scale - digits)
-    divisor = (count.cast(DecimalType(20, 0)) * F.lit(step).cast(DecimalType(20, 0))).cast(
-        DecimalType(38, 0)
-    )
-    numerator = total.cast(DecimalType(38, 0))
-    rem = F.pmod(numerator, divisor)
-    quot = ((numerator - rem) / divisor).cast(LongType())
-    twice = rem * F.lit(2)
-    rounded = (
-        F.when(twice > divisor, quot + F.lit(1))
-        .when(twice < divisor, quot)
-        .otherwise(quot + F.pmod(quot, F.lit(2)))
-    )
-    result = rounded.cast("double") / F.lit(float(10**digits))
-    return F.when(count > 0, result + F.lit(0.0))
-
-
-def exact_mean(value: Column, scale: int, digits: int) -> Column:
-    """Aggregate: exact mean of the non-null ``value`` rows, rounded half-even."""
-    return mean_from_units(units_sum(value, scale), F.count(value), scale, digits)
+    d = f"CAST(CAST({count} AS DECIMAL(20,0)) * CAST({step} AS DECIMAL(20,0)) AS {_DEC})"
+    t = f"CAST({total} AS {_DEC})"
+    r = f"pmod({t}, {d})"
+    q = f"CAST(({t} - {r}) / {d} AS BIGINT)"
+    rounded = (f"CASE WHEN {r} * 2 > {d} THEN {q} + 1 WHEN {r} * 2 < {d} THEN {q} "
+               f"ELSE {q} + pmod({q}, 2) END")
+    return F.expr(f"CASE WHEN ({count}) > 0 THEN CAST({rounded} AS DOUBLE) / {10**digits}D "
+                  f"+ 0.0D END")
+
+
+def exact_mean(value: str, scale: int, digits: int) -> Column:
+    """Aggregate: exact mean of the non-null rows of SQL expression ``value``, half-even."""
+    u = whole_units(value, scale)
+    low = f"CAST(sum({u} & {_LIMB_MASK}) AS {_DEC})"
+    mid = f"CAST(sum(shiftright({u}, {_LIMB_BITS}) & {_LIMB_MASK}) AS {_DEC})"
+    high = f"CAST(sum(shiftright({u}, {2 * _LIMB_BITS})) AS {_DEC})"
+    total = (f"({low} + {mid} * CAST({1 << _LIMB_BITS} AS {_DEC}) "
+             f"+ {high} * CAST({1 << (2 * _LIMB_BITS)} AS {_DEC}))")
+    return mean_from_units(total, f"count({value})", scale, digits)

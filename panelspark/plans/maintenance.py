@@ -119,7 +119,7 @@ def mart_from_state(wages: DataFrame, prices: DataFrame, inputs: PanelInputs) ->
     """The mart from stored group sums: the same means as from the raw rows."""
     w = marts.label_industries(wages, inputs.industry_branches).select(
         "industry_code", "industry", F.col("year").cast("int").alias("year"),
-        mean_from_units(F.col("units"), F.col("n"), PAYROLL_SCALE, 0).alias("avg_wage"))
+        mean_from_units("units", "n", PAYROLL_SCALE, 0).alias("avg_wage"))
     p = marts.annual_prices_from_partials(marts.label_categories(prices,
                                                                  inputs.price_categories))
     return storage.conform(marts.wage_price_mart(w, p), schemas.MART)

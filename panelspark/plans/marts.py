@@ -37,7 +37,7 @@ def regional_price_rows(food_prices: DataFrame) -> DataFrame:
 def price_partials(rows: DataFrame, *keys) -> DataFrame:
     """Per (year, category code, keys): exact unit sum, value count and row count."""
     return rows.groupBy(F.year("date_from").alias("year"), "category_code", *keys).agg(
-        units_sum(F.col("value"), PRICE_SCALE).alias("units"),
+        units_sum("value", PRICE_SCALE).alias("units"),
         F.count("value").alias("n"),
     )
 
@@ -56,7 +56,7 @@ def label_categories(partials: DataFrame, price_categories: DataFrame) -> DataFr
 def annual_prices_from_partials(labelled: DataFrame) -> DataFrame:
     """Merge codes sharing a name: exact mean over all their rows, smallest pack."""
     merged = labelled.groupBy("year", "item").agg(
-        mean_from_units(F.sum("units"), F.sum("n"), PRICE_SCALE, 2).alias("avg_price"),
+        mean_from_units("sum(units)", "sum(n)", PRICE_SCALE, 2).alias("avg_price"),
         F.min(F.struct("price_value", "price_unit")).alias("pack"),
     )
     return merged.select(
@@ -113,7 +113,7 @@ def wage_partials(payroll: DataFrame, value_types: DataFrame, calculations: Data
     return (rows.filter(F.col("industry_branch_code").isNotNull())
             .groupBy(F.col("industry_branch_code").alias("industry_code"),
                      F.col("payroll_year").alias("year"), *keys)
-            .agg(units_sum(F.col("value"), PAYROLL_SCALE).alias("units"),
+            .agg(units_sum("value", PAYROLL_SCALE).alias("units"),
                  F.count("value").alias("n")))
 
 
@@ -138,7 +138,7 @@ def annual_wages(payroll: DataFrame, industries: DataFrame, value_types: DataFra
         "industry_code",
         "industry",
         F.col("year").cast("int").alias("year"),
-        mean_from_units(F.col("units"), F.col("n"), PAYROLL_SCALE, digits).alias(name),
+        mean_from_units("units", "n", PAYROLL_SCALE, digits).alias(name),
     )
 
 

@@ -42,7 +42,7 @@ def quarterly_wages(payroll: DataFrame, industries: DataFrame, value_types: Data
     out = marts.label_industries(partials, industries)
     return out.select("industry_code", "industry", F.col("year").cast("int").alias("year"),
                       F.col("quarter").cast("int").alias("quarter"),
-                      mean_from_units(F.col("units"), F.col("n"), PAYROLL_SCALE, 0)
+                      mean_from_units("units", "n", PAYROLL_SCALE, 0)
                       .alias("avg_wage"))
 
 
@@ -128,7 +128,7 @@ def national_wage_totals(payroll: DataFrame, value_types: DataFrame, calculation
     rows = marts.wage_rows(payroll, value_types, calculations, params.value_type,
                            params.calculation).filter(F.col("industry_branch_code").isNull())
     return rows.groupBy(F.col("payroll_year").alias("year")).agg(
-        exact_mean(F.col("value"), PAYROLL_SCALE, 0).alias("avg_wage"),
+        exact_mean("value", PAYROLL_SCALE, 0).alias("avg_wage"),
         F.count("*").alias("reports"))
 
 

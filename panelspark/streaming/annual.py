@@ -79,7 +79,7 @@ def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: Data
                 .groupBy(F.col("industry_branch_code").alias("industry_code"),
                          F.col("payroll_year").alias("year"),
                          "value_type_code", "calculation_code")
-                .agg(units_sum(F.col("value"), PAYROLL_SCALE).alias("units"),
+                .agg(units_sum("value", PAYROLL_SCALE).alias("units"),
                      F.count("value").alias("n")))
 
     def publish(groups: DataFrame, batch_id: int) -> None:
@@ -89,7 +89,7 @@ def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: Data
                                                          F.sum("n").alias("n"))
         table = marts.label_industries(sums, industries).select(
             "industry_code", "industry", F.col("year").cast("int").alias("year"),
-            mean_from_units(F.col("units"), F.col("n"), PAYROLL_SCALE, 0).alias("avg_wage"))
+            mean_from_units("units", "n", PAYROLL_SCALE, 0).alias("avg_wage"))
         table.write.mode("overwrite").parquet(result_path)
 
     return _run(partials.writeStream.outputMode("complete"), checkpoint, publish, once)

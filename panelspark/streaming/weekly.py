@@ -60,7 +60,7 @@ def stream_on_time_weekly(spark: SparkSession, source: DataFrame, out_dir: str,
     groups = (rows.filter(F.col("on_time"))
               .groupBy("category_code", F.col("date_from").alias("week_start"))
               .agg(F.count("*").alias("observations"),
-                   units_sum(F.col("value"), PRICE_SCALE).alias("units"),
+                   units_sum("value", PRICE_SCALE).alias("units"),
                    F.max("bound").alias("bound"),
                    F.max("reported_at").alias("last_arrival")))
     emitted_path = f"{out_dir}/emitted"

@@ -24,15 +24,15 @@ def test_half_even_on_scaled_values(spark):
 def test_exact_mean_ties_go_to_even(spark):
     df = spark.createDataFrame([("a", 100.0), ("a", 101.0), ("b", 101.0), ("b", 102.0),
                                 ("c", -101.0), ("c", -102.0), ("d", None)], "k string, v double")
-    got = dict(df.groupBy("k").agg(exact_mean(F.col("v"), 3, 0).alias("m")).collect())
+    got = dict(df.groupBy("k").agg(exact_mean("v", 3, 0).alias("m")).collect())
     assert got == {"a": 100.0, "b": 102.0, "c": -102.0, "d": None}
 
 
 def test_exact_mean_of_prices_is_partition_independent(spark):
     values = [(0.01 * i,) for i in range(1, 2001)]
     df = spark.createDataFrame(values, "v double")
-    a = df.agg(exact_mean(F.col("v"), 2, 2)).first()[0]
-    b = df.repartition(37).agg(exact_mean(F.col("v"), 2, 2)).first()[0]
+    a = df.agg(exact_mean("v", 2, 2)).first()[0]
+    b = df.repartition(37).agg(exact_mean("v", 2, 2)).first()[0]
     assert a == b == 10.0
 
 
