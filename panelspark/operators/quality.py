@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,12 @@ def flag_known(df: DataFrame, column: str, lookup: DataFrame, code: str = "code"
                flag: str | None = None) -> DataFrame:
     """Add a boolean column: does ``column`` occur in ``lookup.code``?
 
-    A left join against the distinct codes, so the row count never changes.
+    A left join against a lookup whose codes are unique (the lookups promise
+    it), so the row count never changes and the small side is broadcast.
     """
     flag = flag or f"_{column}_known"
-    codes = lookup.select(F.col(code).alias(column)).distinct().withColumn(flag, F.lit(True))
+    # Lookup codes are unique, so the left join keeps every row exactly once.
+    codes = lookup.select(F.col(code).alias(column), F.lit(True).alias(flag))
     joined = df.join(codes, column, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -37,12 +39,17 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 def latest_revision(df: DataFrame, key: str = "id", order: str = "reported_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    ``max_by`` supports partial aggregation, so exact repeats collapse
-    map-side before the shuffle on the key.
+    Exact repeats are dropped first by a hash aggregate that combines them
+    map-side, so even a group of copies holding a large share of the rows
+    never reaches one task; what remains per key is one row per revision,
+    and a window partitioned by the key keeps the latest. The remaining
+    columns break ties, so the choice never depends on row order.
     """
-    cols = df.columns
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    others = [c for c in df.columns if c not in (key, order)]
+    w = Window.partitionBy(key).orderBy(F.col(order).desc(),
+                                        *[F.col(c).asc_nulls_first() for c in others])
+    ranked = df.distinct().withColumn("_rev", F.row_number().over(w))
+    return ranked.filter(F.col("_rev") == 1).select(*df.columns)
 
 
 def duplicate_counts(df: DataFrame, name: str, key: str = "id") -> DataFrame:
