@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,17 +39,17 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 def latest_revision(df: DataFrame, key: str = "id", order: str = "reported_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Exact repeats are dropped first by a hash aggregate that combines them
-    map-side, so even a group of copies holding a large share of the rows
-    never reaches one task; what remains per key is one row per revision,
-    and a window partitioned by the key keeps the latest. The remaining
-    columns break ties, so the choice never depends on row order.
+    A single aggregation by the key keeps the largest (``order``, remaining
+    columns) struct of each key. It is combined map-side, so exact repeats and
+    older revisions collapse inside each map task before the one shuffle by
+    key: even a key whose copies hold a large share of the rows reaches the
+    reducer as at most one row per map task. A null ``order`` never beats a
+    present one, and the remaining columns break ties (largest wins), so the
+    choice never depends on row order or partitioning.
     """
     others = [c for c in df.columns if c not in (key, order)]
-    w = Window.partitionBy(key).orderBy(F.col(order).desc(),
-                                        *[F.col(c).asc_nulls_first() for c in others])
-    ranked = df.distinct().withColumn("_rev", F.row_number().over(w))
-    return ranked.filter(F.col("_rev") == 1).select(*df.columns)
+    latest = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_latest")
+    return df.groupBy(key).agg(latest).select(key, "_latest.*").select(*df.columns)
 
 
 def duplicate_counts(df: DataFrame, name: str, key: str = "id") -> DataFrame:

@@ -123,3 +123,31 @@ def test_overwrite_replaces_and_append_doubles(spark, workdir):
     stored = storage.read_back(spark, path, schemas.MART)
     assert stored.count() == 32
     assert rows(questions.wage_growth(stored)) == rows(questions.wage_growth(mart))
+
+
+def _latest_by_brute_force(data):
+    """Per id, the rows with the greatest reported_at, by plain Python."""
+    best = {}
+    for r in data:
+        i, t = r[0], r[2]
+        if i not in best or (t is not None and (best[i][2] is None or t > best[i][2])):
+            best[i] = r
+    return sorted(best.values(), key=lambda r: (r[0] is not None, r[0] or 0))
+
+
+def test_latest_revision_matches_brute_force(spark):
+    from datetime import datetime
+
+    from panelspark.operators import quality
+
+    t1, t2, t3 = datetime(2010, 1, 1), datetime(2011, 1, 1), datetime(2012, 5, 1)
+    data = ([(1, 5.0, t1), (1, 6.0, t2), (1, 6.0, t2), (2, None, t1), (3, 7.0, t3),
+             (3, 7.0, t3), (3, 1.0, t1), (None, 9.0, t2), (4, 2.0, None), (4, 3.0, t1)]
+            # One id whose copies are a large share of all rows.
+            + [(5, 8.0, t3)] * 300 + [(5, 7.5, t2)] * 100)
+    df = spark.createDataFrame(data, "id bigint, value double, reported_at timestamp_ntz")
+    expected = _latest_by_brute_force(data)
+    for frame in (df, df.repartition(7), df.coalesce(1)):
+        got = sorted((tuple(r) for r in quality.latest_revision(frame).collect()),
+                     key=lambda r: (r[0] is not None, r[0] or 0))
+        assert got == expected
