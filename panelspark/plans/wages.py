@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions import PAYROLL_SCALE, exact_mean, mean_from_units, round_half_even
 from panelspark.functions import safe_ratio
 from panelspark.operators import panel
+from panelspark.operators.median import exact_median
 from panelspark.plans import marts
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources.tables import PanelInputs
@@ -95,12 +96,13 @@ def median_wage_exact(payroll: DataFrame, industries: DataFrame, value_types: Da
                       calculations: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Exact median reported wage per industry code and year.
 
-    Spark's exact percentile buffers value counts, so a group's memory grows
-    with its distinct wages (whole currency units), not with its reports.
+    The median is found in two distributed passes (value buckets, then exact
+    ranks inside the middle bucket), so an industry-year holding a large share
+    of the reports never has its values gathered in one task.
     """
-    rows = _kept_values(payroll, industries, value_types, calculations, params)
-    return rows.groupBy("industry_code", F.col("payroll_year").alias("year")).agg(
-        F.count("value").alias("n"), F.median("value").alias("median_wage"))
+    rows = _kept_values(payroll, industries, value_types, calculations, params).withColumn(
+        "year", F.col("payroll_year"))
+    return exact_median(rows, ["industry_code", "year"], "value", "median_wage", count="n")
 
 
 def approx_median_wage(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,

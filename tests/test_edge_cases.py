@@ -151,3 +151,32 @@ def test_latest_revision_matches_brute_force(spark):
         got = sorted((tuple(r) for r in quality.latest_revision(frame).collect()),
                      key=lambda r: (r[0] is not None, r[0] or 0))
         assert got == expected
+
+
+def test_price_outliers_match_brute_force(spark):
+    from datetime import datetime
+
+    from panelspark.plans import prices
+
+    w1, w2 = datetime(2010, 3, 1), datetime(2010, 3, 8)
+    at = datetime(2010, 4, 1)
+    # Made-up observations: (id, value, category, week, region).
+    obs = [(1, 10.0, 1, w1, "R1"), (2, 11.0, 1, w1, "R2"), (3, 12.0, 1, w1, "R1"),
+           (4, 40.0, 1, w1, "R2"), (5, 3.0, 1, w1, "R1"), (6, 34.0, 1, w1, "R1"),
+           (7, 5.0, 1, w2, "R1"), (8, 6.0, 1, w2, "R2"), (9, 1.9, 1, w2, "R1"),
+           (10, 18.5, 1, w2, "R2"), (11, 100.0, 1, w2, None), (12, None, 1, w2, "R1"),
+           (13, 7.0, 2, w1, "R1")]
+    rows = [(i, v, c, d, d, r, at) for i, v, c, d, r in obs]
+    df = spark.createDataFrame(rows, schemas.FOOD_PRICES)
+    considered = [o for o in obs if o[1] is not None and o[4] is not None]
+    expected = []
+    for o in considered:
+        week = sorted(p[1] for p in considered if (p[2], p[3]) == (o[2], o[3]))
+        m = len(week) // 2
+        med = week[m] if len(week) % 2 else 0.5 * week[m - 1] + 0.5 * week[m]
+        if o[1] > 3 * med or o[1] < med / 3:
+            expected.append((o[0], at, o[2], o[3], o[1], med))
+    got = sorted(tuple(r) for r in prices.price_outliers(df).collect())
+    assert got == sorted(expected)
+    # 34.0 sits just under three medians and 1.9 just above a third of one.
+    assert {r[0] for r in got} == {4, 5, 10}

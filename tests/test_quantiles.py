@@ -53,3 +53,44 @@ def test_approx_median_within_rank_error(spark, data_root):
                            (F.col("n") / 2).alias("target"))
     assert _rank_violations(values, approx, ["industry_code", "year"], "target",
                             "value").count() == 0
+
+
+def _python_median(values):
+    vals = sorted(v for v in values if v is not None)
+    if not vals:
+        return None
+    mid = len(vals) // 2
+    if len(vals) % 2:
+        return vals[mid]
+    return 0.5 * vals[mid - 1] + 0.5 * vals[mid]
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+
+    from panelspark.operators.median import exact_median
+
+    rnd = random.Random(7)
+    data = []
+    # One group holding most rows, with many distinct and many repeated values.
+    data += [("hot", round(rnd.uniform(1000, 90000), 3)) for _ in range(3000)]
+    data += [("hot", 42000.0)] * 500
+    # Even and odd counts, negatives, zeros, nulls, a single value, tiny and huge values.
+    data += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)]
+    data += [("odd", v) for v in (-5.0, 0.0, 0.0, 7.5, -0.25)]
+    data += [("nulls", None), ("nulls", 3.25), ("nulls", None)]
+    data += [("one", 12.34)]
+    data += [("spread", v) for v in (1e-9, 2e-9, 1e12, 1e12 + 1, 5.0, 5.0000001)]
+    data += [("close", v) for v in (100.0, 100.00000001, 100.00000002, 100.00000003)]
+    data += [("none", None)]
+    df = spark.createDataFrame(data, "g string, v double")
+    groups = {}
+    for g, v in data:
+        groups.setdefault(g, []).append(v)
+    expected = {g: _python_median(vs) for g, vs in groups.items() if _python_median(vs) is not None}
+    for frame in (df, df.repartition(9)):
+        got = dict(tuple(r) for r in exact_median(frame, ["g"], "v").collect())
+        assert got == expected
+    spark_median = dict(tuple(r) for r in df.groupBy("g").agg(F.median("v")).collect()
+                        if r[1] is not None)
+    assert spark_median == expected
