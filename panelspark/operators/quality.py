@@ -55,12 +55,13 @@ def latest_revision(df: DataFrame, key: str = "id", order: str = "reported_at")
 def duplicate_counts(df: DataFrame, name: str, key: str = "id") -> DataFrame:
     """Rows, distinct rows, extra copies, distinct keys and keys with several versions.
 
-    One shuffle: rows are hash-partitioned by the key, which also satisfies
-    the grouping on all columns, so both aggregations run without another
-    exchange.
+    Copies are counted by an aggregation over all columns that is combined
+    map-side, so a row repeated in a large share of the table leaves each map
+    task once; only the distinct rows are then shuffled by the key to count
+    each key's versions.
     """
     cols = df.columns
-    versions = (df.repartition(key).groupBy(*cols).agg(F.count("*").alias("copies"))
+    versions = (df.groupBy(*cols).agg(F.count("*").alias("copies"))
                 .groupBy(key).agg(F.count("*").alias("versions"),
                                   F.sum("copies").alias("rows")))
     totals = versions.agg(
