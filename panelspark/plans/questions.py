@@ -176,6 +176,38 @@ def real_wage_growth(mart: DataFrame) -> DataFrame:
     return gap.select("year", _round1((ratio - 1) * 100).alias("real_growth_pct"))
 
 
+
+def real_wage_index(mart: DataFrame) -> DataFrame:
+    """Each industry's wage deflated by food prices, as an index of the mart's first year.
+
+    ``wage_index`` = wage / base-year wage x 100, where an industry's wage in
+    a year is the mean of its distinct mart wages (codes sharing a name pool).
+    ``price_index`` is the unweighted mean of item price relatives against the
+    base year, over the items priced (non-zero) in that year, so every year is
+    measured on the same basket. ``real_wage_index`` = wage_index /
+    price_index x 100. All three are rounded to 1 decimal; null where a base
+    is missing or zero. The base year is one row, joined by equality.
+    """
+    base = panel.boundary_periods(mart, "wage_year", "_base", "_last").select("_base")
+    prices = price_series(mart)
+    base_prices = (prices.join(base, prices["year"] == base["_base"], "inner")
+                   .filter(F.col("avg_price").isNotNull() & (F.col("avg_price") != 0))
+                   .select("item", F.col("avg_price").alias("_base_price")))
+    level = (prices.join(base_prices, "item", "inner")
+             .groupBy("year")
+             .agg(F.avg(F.col("avg_price") / F.col("_base_price") * 100).alias("_price_index")))
+    wages = wage_series(mart).groupBy("industry", "year").agg(
+        F.avg("avg_wage").alias("avg_wage"))
+    base_wages = wages.join(base, wages["year"] == base["_base"], "inner").select(
+        "industry", F.col("avg_wage").alias("_base_wage"))
+    out = (wages.join(base_wages, "industry", "left").join(level, "year", "left"))
+    wage_index = safe_ratio(F.col("avg_wage"), F.col("_base_wage")) * 100
+    real = safe_ratio(wage_index, F.col("_price_index")) * 100
+    return out.select("industry", "year", "avg_wage",
+                      _round1(wage_index).alias("wage_index"),
+                      _round1(F.col("_price_index")).alias("price_index"),
+                      _round1(real).alias("real_wage_index"))
+
 # ---------------------------------------------------------------------------
 # Q5: GDP
 
@@ -453,6 +485,10 @@ def real_wage_growth_job(spark, data_dir):
     return real_wage_growth(_mart(spark, data_dir))
 
 
+def real_wage_index_job(spark, data_dir):
+    return real_wage_index(_mart(spark, data_dir))
+
+
 def gdp_growth_job(spark, data_dir):
     mart, macro = _mart_and_macro(spark, data_dir)
     return gdp_growth(macro, mart)
