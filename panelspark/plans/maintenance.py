@@ -92,14 +92,21 @@ def backfill_mart(spark: SparkSession, inputs: PanelInputs, table_path: str, wor
             continue
         if max_years is not None and len(written) >= max_years:
             break
-        mart = mart_from_state(wages.filter(F.col("year") == year),
-                               prices.filter(F.col("year") == year), inputs)
-        _overwrite_years(mart, table_path)
+        write_mart_year(wages, prices, inputs, table_path, year)
         _record(spark, progress, f"year={year}")
         written.append(year)
     return written
 
 
+def write_mart_year(wages: DataFrame, prices: DataFrame, inputs: PanelInputs,
+                    table_path: str, year: int) -> None:
+    """Replace one ``wage_year`` partition of the mart with the rows built from that
+    year's stored sums. Writing the same year twice leaves it as written once."""
+    mart = mart_from_state(wages.filter(F.col("year") == year),
+                           prices.filter(F.col("year") == year), inputs)
+    _overwrite_years(mart, table_path)
+
+
 # ---------------------------------------------------------------------------
 # Incremental refresh from per-group sums
 
