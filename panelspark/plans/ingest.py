@@ -99,14 +99,14 @@ def clean_reports(inputs: PanelInputs) -> PanelInputs:
 # ---------------------------------------------------------------------------
 # Current state keyed by report id
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "id",
-                  order: str = "reported_at", buckets: int = STATE_BUCKETS) -> None:
-    """Merge ``batch`` into the current-state table at ``path``: latest row per key wins.
-
-    The table is partitioned by a hash bucket of the key. Only buckets that
-    the batch touches are read, merged and rewritten (dynamic partition
-    overwrite); the merged rows are checkpointed first so the write does not
-    read the files it replaces.
+def bucketed_merge(spark: SparkSession, batch: DataFrame, path: str, key: str = "id",
+                   order: str = "reported_at", buckets: int = STATE_BUCKETS) -> DataFrame:
+    """The latest row per key of the batch and of the stored buckets it touches.
+
+    The stored table is partitioned by ``_bucket``, a hash bucket of the key;
+    joining it on that column with the batch's (at most ``buckets``) bucket
+    numbers lets Spark prune, at scan time, every bucket the batch does not
+    touch (dynamic partition pruning), so untouched buckets are never read.
     """
     bucketed = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     try:
@@ -115,7 +115,19 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "
         combined = current.join(touched, "_bucket", "left_semi").unionByName(bucketed)
     except AnalysisException:
         combined = bucketed
-    merged = quality.latest_revision(combined, key, order).checkpoint()
+    return quality.latest_revision(combined, key, order)
+
+
+def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "id",
+                  order: str = "reported_at", buckets: int = STATE_BUCKETS) -> None:
+    """Merge ``batch`` into the current-state table at ``path``: latest row per key wins.
+
+    Only buckets that the batch touches are read, merged and rewritten
+    (dynamic partition overwrite); the merged rows are checkpointed first so
+    the write does not read the files it replaces, and a lost executor's
+    tasks recompute from the checkpoint rather than from replaced files.
+    """
+    merged = bucketed_merge(spark, batch, path, key, order, buckets).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
 

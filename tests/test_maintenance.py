@@ -61,6 +61,20 @@ def test_upsert_keeps_latest_revision(spark, data_root, workdir):
     assert rows(current.select(*prices.columns)) == rows(quality.latest_revision(prices))
 
 
+def test_upsert_reads_only_the_buckets_its_batch_touches(spark, data_root, workdir):
+    import contextlib
+    import io
+
+    prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.001")).food_prices
+    path = f"{workdir}/current"
+    ingest.upsert_latest(spark, prices, path)
+    merged = ingest.bucketed_merge(spark, prices.filter(F.col("id") < 20), path)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        merged.explain()
+    assert "dynamicpruningexpression(_bucket" in buf.getvalue()
+
+
 def test_mart_as_of_ignores_later_reports(spark, data_root):
     inputs = PanelInputs.load(spark, os.path.join(data_root, "sf0.001"))
     early = maintenance.mart_as_of(inputs, maintenance.AS_OF)
