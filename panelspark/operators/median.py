@@ -89,7 +89,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         hi_rank.alias("_hi"))
 
     # Pass 2: exact ranks of the distinct values inside the middle buckets.
-    band = values.join(middle, [*keys, "_b"], "inner")
+    # Null-safe equality keeps groups whose key is null, and adds no filter
+    # to the value counts, so Spark computes them once for both passes.
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"m.{c}")) for c in [*keys, "_b"]]
+    band = values.alias("v").join(middle.alias("m"), same, "inner").select(
+        *[F.col(f"v.{c}").alias(c) for c in [*keys, "_b", "_v", "_c"]],
+        "m._n", "m._below", "m._lo", "m._hi")
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = band.select(*keys, "_n", "_v", "_lo", "_hi", "_c",

@@ -83,6 +83,8 @@ def test_exact_median_matches_brute_force(spark):
     data += [("spread", v) for v in (1e-9, 2e-9, 1e12, 1e12 + 1, 5.0, 5.0000001)]
     data += [("close", v) for v in (100.0, 100.00000001, 100.00000002, 100.00000003)]
     data += [("none", None)]
+    # A group whose key is null is a group like any other.
+    data += [(None, 4.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(data, "g string, v double")
     groups = {}
     for g, v in data:
