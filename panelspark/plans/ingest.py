@@ -126,8 +126,12 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "
     (dynamic partition overwrite); the merged rows are checkpointed first so
     the write does not read the files it replaces, and a lost executor's
     tasks recompute from the checkpoint rather than from replaced files.
+    The merged rows are range-partitioned by (bucket, key) before that, so
+    each write task holds a contiguous slice of one or two buckets and writes
+    one or two files, instead of one file per bucket from every task.
     """
-    merged = bucketed_merge(spark, batch, path, key, order, buckets).checkpoint()
+    merged = (bucketed_merge(spark, batch, path, key, order, buckets)
+              .repartitionByRange("_bucket", key).checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
 

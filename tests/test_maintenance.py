@@ -61,6 +61,16 @@ def test_upsert_keeps_latest_revision(spark, data_root, workdir):
     assert rows(current.select(*prices.columns)) == rows(quality.latest_revision(prices))
 
 
+def test_upsert_writes_one_slice_per_task_not_one_file_per_bucket_per_task(spark, data_root,
+                                                                           workdir):
+    prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.01")).food_prices
+    path = f"{workdir}/current"
+    ingest.upsert_latest(spark, prices, path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= tasks + ingest.STATE_BUCKETS
+
+
 def test_upsert_reads_only_the_buckets_its_batch_touches(spark, data_root, workdir):
     import contextlib
     import io
