@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schemas
-from panelspark.functions import PAYROLL_SCALE, PRICE_SCALE, mean_from_units
+from panelspark.functions import PAYROLL_SCALE, mean_from_units
 from panelspark.plans import marts, questions
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources import storage
@@ -68,20 +68,23 @@ def backfill_mart(spark: SparkSession, inputs: PanelInputs, table_path: str, wor
                   params: PanelParams = DEFAULT, max_years: int | None = None) -> list[int]:
     """Write the mart one year partition at a time, recording each finished year.
 
-    The raw reports are read once, into exact per-group sums stored under
-    ``work_dir``; each year's partition is then built from that year's sums
-    alone. A restarted run reuses the stored sums and skips recorded years.
-    A year's partition is replaced as a whole, so rewriting a year after a
-    stop between its write and its record never doubles rows. ``max_years``
-    bounds one run's work. Returns the years written by this run.
+    The raw reports are read once: the first recorded step stores the exact
+    annual wage and price tables (built from per-group unit sums) under
+    ``work_dir``, partitioned by year. Each year's mart partition is then
+    the join of that year's two small partitions, read with partition
+    pruning. A restarted run reuses the stored tables and skips recorded
+    years. A year's partition is replaced as a whole, so rewriting a year
+    after a stop between its write and its record never doubles rows.
+    ``max_years`` bounds one run's work. Returns the years written by this run.
     """
     progress = f"{work_dir}/progress"
-    wages_path, prices_path = f"{work_dir}/wage_sums", f"{work_dir}/price_sums"
+    wages_path, prices_path = f"{work_dir}/annual_wages", f"{work_dir}/annual_prices"
     done = completed_steps(spark, progress)
-    if "sums" not in done:
-        wage_state(inputs, params).write.mode("overwrite").parquet(wages_path)
-        price_state(inputs).write.mode("overwrite").parquet(prices_path)
-        _record(spark, progress, "sums")
+    if "annual" not in done:
+        wages, prices = annual_from_state(wage_state(inputs, params), price_state(inputs), inputs)
+        wages.write.mode("overwrite").partitionBy("year").parquet(wages_path)
+        prices.write.mode("overwrite").partitionBy("year").parquet(prices_path)
+        _record(spark, progress, "annual")
     wages = spark.read.parquet(wages_path)
     prices = spark.read.parquet(prices_path)
     # One small integer per calendar year that has wages.
@@ -92,19 +95,18 @@ def backfill_mart(spark: SparkSession, inputs: PanelInputs, table_path: str, wor
             continue
         if max_years is not None and len(written) >= max_years:
             break
-        write_mart_year(wages, prices, inputs, table_path, year)
+        write_mart_year(wages, prices, table_path, year)
         _record(spark, progress, f"year={year}")
         written.append(year)
     return written
 
 
-def write_mart_year(wages: DataFrame, prices: DataFrame, inputs: PanelInputs,
-                    table_path: str, year: int) -> None:
-    """Replace one ``wage_year`` partition of the mart with the rows built from that
-    year's stored sums. Writing the same year twice leaves it as written once."""
-    mart = mart_from_state(wages.filter(F.col("year") == year),
-                           prices.filter(F.col("year") == year), inputs)
-    _overwrite_years(mart, table_path)
+def write_mart_year(wages: DataFrame, prices: DataFrame, table_path: str, year: int) -> None:
+    """Replace one ``wage_year`` partition of the mart with the join of that year's
+    annual wages and prices. Writing the same year twice leaves it as written once."""
+    mart = marts.wage_price_mart(wages.filter(F.col("year") == year),
+                                 prices.filter(F.col("year") == year))
+    _overwrite_years(storage.conform(mart, schemas.MART), table_path)
 
 
 # ---------------------------------------------------------------------------
@@ -122,14 +124,21 @@ def price_state(inputs: PanelInputs) -> DataFrame:
     return marts.price_partials(marts.regional_price_rows(inputs.food_prices))
 
 
-def mart_from_state(wages: DataFrame, prices: DataFrame, inputs: PanelInputs) -> DataFrame:
-    """The mart from stored group sums: the same means as from the raw rows."""
+def annual_from_state(wages: DataFrame, prices: DataFrame,
+                      inputs: PanelInputs) -> tuple[DataFrame, DataFrame]:
+    """Annual wages and prices from stored group sums: the same means as from raw rows."""
     w = marts.label_industries(wages, inputs.industry_branches).select(
         "industry_code", "industry", F.col("year").cast("int").alias("year"),
         mean_from_units("units", "n", PAYROLL_SCALE, 0).alias("avg_wage"))
     p = marts.annual_prices_from_partials(marts.label_categories(prices,
                                                                  inputs.price_categories))
-    return storage.conform(marts.wage_price_mart(w, p), schemas.MART)
+    return w, p
+
+
+def mart_from_state(wages: DataFrame, prices: DataFrame, inputs: PanelInputs) -> DataFrame:
+    """The mart from stored group sums: the same means as from the raw rows."""
+    return storage.conform(marts.wage_price_mart(*annual_from_state(wages, prices, inputs)),
+                           schemas.MART)
 
 
 def _merge_sums(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,12 +27,12 @@ def test_backfill_stopped_after_a_write_before_its_record_does_not_double(spark,
     inputs = PanelInputs.load(spark, os.path.join(data_root, "sf0.001"))
     table, work = f"{workdir}/mart", f"{workdir}/work"
     first = maintenance.backfill_mart(spark, inputs, table, work, max_years=2)
-    wages = spark.read.parquet(f"{work}/wage_sums")
-    prices = spark.read.parquet(f"{work}/price_sums")
+    wages = spark.read.parquet(f"{work}/annual_wages")
+    prices = spark.read.parquet(f"{work}/annual_prices")
     years = sorted(r.year for r in wages.select("year").distinct().collect())
     pending = [y for y in years if y not in first][0]
     # The run stopped right after writing this year's partition, before recording it.
-    maintenance.write_mart_year(wages, prices, inputs, table, pending)
+    maintenance.write_mart_year(wages, prices, table, pending)
     rest = maintenance.backfill_mart(spark, inputs, table, work)
     assert pending in rest
     stored = maintenance.read_partitioned_mart(spark, table)
