@@ -180,3 +180,48 @@ def test_price_outliers_match_brute_force(spark):
     assert got == sorted(expected)
     # 34.0 sits just under three medians and 1.9 just above a third of one.
     assert {r[0] for r in got} == {4, 5, 10}
+
+
+def _rint1(x):
+    return None if x is None else round(x * 10) / 10 + 0.0
+
+
+def test_real_wage_index_matches_brute_force(spark):
+    from panel_fixture import INDUSTRIES, PAYROLL, PRICES
+
+    # A made-up industry without a base-year wage and a food whose base-year price is zero.
+    industries = INDUSTRIES + [("C", "Fishing")]
+    payroll = PAYROLL + [(5000.0, 2007, "C", 1, 1), (5500.0, 2008, "C", 1, 1)]
+    cats = CATEGORIES + [(4, "Salt", 1.0, "kg")]
+    prices = PRICES + [(0.0, date(2006, 6, 1), 4, "R1"), (5.0, date(2007, 6, 1), 4, "R1")]
+    inputs = make_inputs(spark, payroll=payroll, prices=prices, categories=cats,
+                         industries=industries)
+    mart = marts.mart_from_inputs(inputs, PARAMS)
+    got = rows(questions.real_wage_index(mart))
+
+    m = mart.collect()
+    base = min(r.wage_year for r in m)
+    price = {(r.item, r.price_year): r.avg_price for r in m}
+    base_price = {i: p for (i, y), p in price.items() if y == base and p}
+    level = {}
+    for year in {y for _, y in price}:
+        rel = [p / base_price[i] * 100 for (i, y), p in price.items()
+               if y == year and i in base_price and p is not None]
+        if rel:
+            level[year] = sum(rel) / len(rel)
+    wages = {}
+    for r in {(r.industry, r.wage_year, r.avg_wage) for r in m}:
+        wages.setdefault((r[0], r[1]), []).append(r[2])
+    wage = {k: sum(v) / len(v) for k, v in wages.items()}
+    expected = []
+    for (ind, year), w in wage.items():
+        bw = wage.get((ind, base))
+        wi = w / bw * 100 if bw else None
+        pi = level.get(year)
+        real = wi / pi * 100 if wi is not None and pi else None
+        expected.append((ind, year, w, _rint1(wi), _rint1(pi), _rint1(real)))
+    assert got == rows(spark.createDataFrame(
+        expected, "industry string, year int, avg_wage double, wage_index double, "
+                  "price_index double, real_wage_index double"))
+    assert any(r[0] == "Fishing" and r[3] is None for r in got)
+    assert "Salt" in {r.item for r in m}
