@@ -208,6 +208,25 @@ def real_wage_index(mart: DataFrame) -> DataFrame:
                       _round1(F.col("_price_index")).alias("price_index"),
                       _round1(real).alias("real_wage_index"))
 
+
+def real_wage_ranking(mart: DataFrame) -> DataFrame:
+    """Industries ranked by their real wage index in the mart's last year.
+
+    The index is 100 in the first year, so ``real_change_pct`` (index - 100)
+    is how far the industry's wage gained (or lost) against food prices over
+    the whole period. Industries without an index in the last year are left
+    out; equal indexes share a rank. The ranking window runs over one row per
+    industry.
+    """
+    last = panel.boundary_periods(mart, "wage_year", "_first", "_last").select("_last")
+    idx = real_wage_index(mart)
+    at_last = (idx.join(last, idx["year"] == last["_last"], "inner")
+               .filter(F.col("real_wage_index").isNotNull()))
+    order = Window.orderBy(F.col("real_wage_index").desc())
+    return at_last.select(
+        F.rank().over(order).cast("int").alias("rank"), "industry", "year", "real_wage_index",
+        _round1(F.col("real_wage_index") - 100).alias("real_change_pct"))
+
 # ---------------------------------------------------------------------------
 # Q5: GDP
 
@@ -489,6 +508,10 @@ def real_wage_index_job(spark, data_dir):
     return real_wage_index(_mart(spark, data_dir))
 
 
+def real_wage_ranking_job(spark, data_dir):
+    return real_wage_ranking(_mart(spark, data_dir))
+
+
 def gdp_growth_job(spark, data_dir):
     mart, macro = _mart_and_macro(spark, data_dir)
     return gdp_growth(macro, mart)
