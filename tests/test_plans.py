@@ -25,7 +25,8 @@ JOBS = [
     ingest.duplicate_report_job, ingest.orphan_codes_job, ingest.null_profile_job,
     prices.price_outliers_job, prices.approx_price_deciles_job,
     prices.national_vs_regional_price_gap_job, wages.median_wage_exact_job,
-    wages.fte_vs_physical_wages_job,
+    wages.fte_vs_physical_wages_job, questions.real_wage_index_job,
+    questions.real_wage_ranking_job,
 ]
 
 
