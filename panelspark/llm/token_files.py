@@ -23,6 +23,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,12 @@ class Encoder(dict):
         return np.frombuffer(data, self.dtype)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder of this worker process, with what it remembers from earlier tasks."""
+    return Encoder(definition)
+
+
 class SequenceWriter:
     """Packs arrays of ids into sequences and writes them batch by batch."""
 
@@ -162,7 +169,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str,
         first = next(batches, None)
         if first is None:
             return
-        encoder = Encoder(definition.value)
+        encoder = worker_encoder(definition.value)
         fs, root = pa.fs.FileSystem.from_uri(folder)
         fs.create_dir(root, recursive=True)
         name = uuid.uuid4().hex
