@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,8 +40,9 @@ from panelspark.llm.rows import SLICE_ROWS, map_rows, read_table, stored
 MIN_LENGTH = 100
 GRAM = 37
 GRAMS = MIN_LENGTH - GRAM + 1  # in one window; a power of two
-#: Occurrences of an anchor beyond which its windows are settled one by one.
-HOT_ANCHOR = 50_000
+#: Occurrences of an anchor beyond which its windows are settled one by one: a task
+#: needs some 400 bytes for each, so this bounds an anchor to about 100 MB.
+HOT_ANCHOR = 250_000
 #: Suffixes that a task sorts and extends at once, completed to whole anchors.
 BATCH_SUFFIXES = 100_000
 #: Bytes of a text handled at once; also the places that fit beside a hash.
@@ -100,8 +102,8 @@ def later_windows(anchor: np.ndarray, order: np.ndarray, text: np.ndarray, start
     by document and place.
     """
     n = len(anchor)
-    reach = np.minimum(start[:, None] + np.arange(MIN_LENGTH), len(text) - 1)
-    right = text[reach]
+    text = np.concatenate([text, np.zeros(MIN_LENGTH, np.uint8)])
+    right = sliding_window_view(text, MIN_LENGTH)[start]
     right[np.arange(MIN_LENGTH) >= (MIN_LENGTH - nearest)[:, None]] = 0
     by = np.lexsort((np.ascontiguousarray(right).view(f"V{MIN_LENGTH}").ravel().view(
         f"S{MIN_LENGTH}"), anchor))
@@ -207,7 +209,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                                                 " last long, context binary")
     found = extend_suffixes(contexts.repartition("anchor").sortWithinPartitions("anchor"))
     if repeated.filter(F.col("n") > HOT_ANCHOR).take(1):
-        windows = map_rows(joined, start_windows, f"{DOCUMENT}, place long, window long")
+        # Dealt out once, for the aggregation and the join alike.
+        windows = map_rows(joined.filter("exists(runs, r -> r.hot)"), start_windows,
+                           f"{DOCUMENT}, place long, window long").repartition("window")
         here = F.struct("doc_id", "version", "place")
         first = windows.groupBy("window").agg(F.min(here).alias("earliest"))
         found = found.union(windows.join(first, "window").filter(here != F.col("earliest")).select(
