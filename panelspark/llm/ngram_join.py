@@ -154,12 +154,17 @@ def near_links(docs: DataFrame, samples: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"),
                                         F.max("component").alias("high")).filter("low < high")
-    open_index = stored(labelled.join(mixed.select("key"), "key"), "open-index")
+    still_open = stored(labelled.join(mixed.select("key"), "key"), "open-index")
+    all_keys = still_open.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    open_index = still_open.join(all_keys, "node")
     side = {s: open_index.select("key", *(F.col(c).alias(f"{c}_{s}") for c in
-                                          ("component", "n", "rest")), F.col("node").alias(s))
+                                          ("component", "n", "rest", "keys")),
+                                 F.col("node").alias(s))
             for s in "ab"}
-    across = (side["a"].join(side["b"], "key").filter("component_a < component_b")
-              .filter(possible).select("a", "b").distinct())
+    # A pair that shares several keys is made under the smallest of them only.
+    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
+    across = side["a"].join(side["b"], "key").filter("component_a < component_b").filter(
+        possible).filter(once).select("a", "b").distinct()
     more = stored(linked(across, sets), "near-links")
     return components(links.union(more)) if more.take(1) else found
 
