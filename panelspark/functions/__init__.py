@@ -1,25 +1,21 @@
 """Column expressions shared by every plan."""
 
 from panelspark.functions.numeric import (
-    PAYROLL_SCALE,
-    PRICE_SCALE,
     exact_mean,
-    mean_from_units,
+    exact_sum,
+    mean_from_sums,
+    number_count,
     percent_change,
     round_half_even,
     safe_ratio,
-    units_sum,
-    whole_units,
 )
 
 __all__ = [
-    "PAYROLL_SCALE",
-    "PRICE_SCALE",
     "exact_mean",
-    "mean_from_units",
+    "exact_sum",
+    "mean_from_sums",
+    "number_count",
     "percent_change",
     "round_half_even",
     "safe_ratio",
-    "units_sum",
-    "whole_units",
 ]

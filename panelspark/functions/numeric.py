@@ -4,10 +4,9 @@ Everything here stays inside Spark's generated code: no Python runs per row.
 
 Exact means matter because a mean of doubles depends on the order in which
 partitions are summed; a last-bit difference can flip a rounding tie and
-then every growth rate built on it. Money and headcounts are therefore
-summed as whole units of their smallest decimal (``scale`` decimals) in an
-exact decimal type, divided once by the count with integer arithmetic and
-rounded half to even.
+then every growth rate built on it. Values are therefore summed as exact
+decimals, divided once by the count and rounded half to even. Values that are
+no numbers (NaN, infinities) are left out of sums and counts, like nulls.
 """
 
 from __future__ import annotations
@@ -15,12 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimals kept exactly when a value is converted to whole units: prices are
-# reported in hundredths, headcounts (in thousands) in thousandths.
-PRICE_SCALE = 2
-PAYROLL_SCALE = 3
-
-
 def round_half_even(col: Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even, on the scaled value.
 
@@ -40,49 +33,39 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def whole_units(value: str, scale: int) -> str:
-    """SQL for a value with at most ``scale`` decimals as a whole number of units."""
-    return f"CAST(rint(({value}) * {10**scale}D) AS BIGINT)"
+# Decimals kept by exact sums: a double's shortest decimal form is taken as its
+# value, exactly up to this many decimals and 15 digits before the point.
+DECIMALS = 12
+_VALUE = f"DECIMAL({DECIMALS + 15},{DECIMALS})"
+_TOTAL = f"DECIMAL(38,{DECIMALS})"
 
 
-# Whole units are summed in three 23-bit limbs, each as a plain long: the
-# aggregation buffers stay fixed-width longs (fast hash aggregation with
-# map-side combining), and no limb sum can overflow before a group holds
-# about 10^12 rows. The limbs are recombined once per group as a decimal.
-_LIMB_BITS = 23
-_LIMB_MASK = (1 << _LIMB_BITS) - 1
-_DEC = "DECIMAL(38,0)"
+def number(value: str) -> str:
+    """SQL for a double as an exact decimal; null for NaN, infinities and null."""
+    return f"TRY_CAST({value} AS {_VALUE})"
 
 
-def units_sum(value: str, scale: int) -> Column:
-    """Aggregate: exact sum of the SQL expression ``value`` in whole units, DECIMAL(38,0).
+def exact_sum(value: str) -> Column:
+    """Aggregate: exact sum of the numbers in SQL expression ``value``."""
+    return F.expr(f"CAST(sum({number(value)}) AS {_TOTAL})")
 
-    Built as one SQL expression (a single call into the JVM) rather than from
-    dozens of column operations, which keeps plan construction cheap.
-    """
-    u = whole_units(value, scale)
-    low = f"CAST(sum({u} & {_LIMB_MASK}) AS {_DEC})"
-    mid = f"CAST(sum(shiftright({u}, {_LIMB_BITS}) & {_LIMB_MASK}) AS {_DEC})"
-    high = f"CAST(sum(shiftright({u}, {2 * _LIMB_BITS})) AS {_DEC})"
-    return F.expr(f"CAST({low} + {mid} * CAST({1 << _LIMB_BITS} AS {_DEC}) "
-                  f"+ {high} * CAST({1 << (2 * _LIMB_BITS)} AS {_DEC}) AS {_DEC})")
+
+def number_count(value: str) -> Column:
+    """Aggregate: how many rows ``exact_sum`` adds up."""
+    return F.expr(f"count({number(value)})")
 
 
-def mean_from_units(total: str, count: str, scale: int, digits: int) -> Column:
-    """Exact mean ``total / count`` of unit sums, rounded half-even to ``digits``.
+def mean_from_sums(total: str, count: str, digits: int) -> Column:
+    """Exact mean ``total / count``, rounded half-even to ``digits`` (0 to 3) decimals.
 
     ``total`` and ``count`` are SQL expressions (column names, or aggregates
-    such as ``sum(units)``); ``total`` counts whole units of ``10^-scale``.
-    The division is done on integers: with ``d = count * 10^(scale - digits)``,
-    ``q = floor(total / d)`` and ``r = total - q * d``, the result rounds up
-    when ``2r > d``, down when ``2r < d`` and to the even neighbour on a tie.
-    Null when ``count`` is 0.
+    such as ``sum(total)``). With ``t = total * 10^digits``, ``r = t mod count``
+    and ``q = (t - r) / count``, the result rounds up when ``2r > count``, down
+    when ``2r < count`` and to the even neighbour on a tie. Null when ``count``
+    is 0.
     """
-    if digits > scale:
-        raise ValueError("digits must not exceed the unit scale")
-    step = 10 ** (scale - digits)
-    d = f"CAST(CAST({count} AS DECIMAL(20,0)) * CAST({step} AS DECIMAL(20,0)) AS {_DEC})"
-    t = f"CAST({total} AS {_DEC})"
+    d = f"CAST({count} AS DECIMAL(20,0))"
+    t = f"(CAST({total} AS DECIMAL(33,{DECIMALS})) * CAST({10**digits} AS DECIMAL(4,0)))"
     r = f"pmod({t}, {d})"
     q = f"CAST(({t} - {r}) / {d} AS BIGINT)"
     rounded = (f"CASE WHEN {r} * 2 > {d} THEN {q} + 1 WHEN {r} * 2 < {d} THEN {q} "
@@ -91,12 +74,6 @@ def mean_from_units(total: str, count: str, scale: int, digits: int) -> Column:
                   f"+ 0.0D END")
 
 
-def exact_mean(value: str, scale: int, digits: int) -> Column:
-    """Aggregate: exact mean of the non-null rows of SQL expression ``value``, half-even."""
-    u = whole_units(value, scale)
-    low = f"CAST(sum({u} & {_LIMB_MASK}) AS {_DEC})"
-    mid = f"CAST(sum(shiftright({u}, {_LIMB_BITS}) & {_LIMB_MASK}) AS {_DEC})"
-    high = f"CAST(sum(shiftright({u}, {2 * _LIMB_BITS})) AS {_DEC})"
-    total = (f"({low} + {mid} * CAST({1 << _LIMB_BITS} AS {_DEC}) "
-             f"+ {high} * CAST({1 << (2 * _LIMB_BITS)} AS {_DEC}))")
-    return mean_from_units(total, f"count({value})", scale, digits)
+def exact_mean(value: str, digits: int) -> Column:
+    """Aggregate: exact mean of the numbers in SQL expression ``value``, half-even."""
+    return mean_from_sums(f"sum({number(value)})", f"count({number(value)})", digits)

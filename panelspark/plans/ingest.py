@@ -11,9 +11,9 @@ from __future__ import annotations
 import functools
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from panelspark import schemas
 from panelspark.operators import quality
@@ -74,14 +74,14 @@ def validate_food_prices(food_prices: DataFrame, price_categories: DataFrame,
     return df.select(*food_prices.columns, reason.alias("reason"))
 
 
-def split_validated(tagged: DataFrame, clean_path: str, quarantine_path: str,
-                    columns: list[str]) -> None:
-    """Write valid rows unchanged to the clean table and rejects with their reason."""
-    storage.overwrite_table(tagged.filter(F.col("reason").isNull()).select(*columns),
-                            clean_path)
-    storage.overwrite_table(
-        tagged.filter(F.col("reason").isNotNull()).select("id", "reported_at", "reason"),
-        quarantine_path)
+def split_validated(tagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store all rows once, split by validity; returns the clean rows and the rejects."""
+    (tagged.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite")
+     .partitionBy("valid").parquet(path))
+    stored = tagged.sparkSession.read.schema(
+        StructType([*tagged.schema.fields, StructField("valid", BooleanType())])).parquet(path)
+    return (stored.filter("valid").drop("valid", "reason"),
+            stored.filter("NOT valid").select("id", "reported_at", "reason"))
 
 
 def clean_reports(inputs: PanelInputs) -> PanelInputs:
@@ -103,18 +103,17 @@ def bucketed_merge(spark: SparkSession, batch: DataFrame, path: str, key: str =
                    order: str = "reported_at", buckets: int = STATE_BUCKETS) -> DataFrame:
     """The latest row per key of the batch and of the stored buckets it touches.
 
-    The stored table is partitioned by ``_bucket``, a hash bucket of the key;
-    joining it on that column with the batch's (at most ``buckets``) bucket
-    numbers lets Spark prune, at scan time, every bucket the batch does not
-    touch (dynamic partition pruning), so untouched buckets are never read.
+    The stored table is partitioned by ``_bucket``, a hash bucket of the key.
+    The numbers of the buckets the batch touches (at most ``buckets``) are
+    collected and filter the stored table by its partition column, so other
+    buckets are never read.
     """
     bucketed = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    try:
+    combined = bucketed
+    if storage.exists(spark, path):
+        touched = [r[0] for r in bucketed.select("_bucket").distinct().collect()]
         current = spark.read.schema(bucketed.schema).parquet(path)
-        touched = bucketed.select("_bucket").distinct()
-        combined = current.join(touched, "_bucket", "left_semi").unionByName(bucketed)
-    except AnalysisException:
-        combined = bucketed
+        combined = current.filter(F.col("_bucket").isin(touched)).unionByName(bucketed)
     return quality.latest_revision(combined, key, order)
 
 
@@ -137,7 +136,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "
 
 
 def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def refresh_state(spark: SparkSession, reports: DataFrame, path: str,
@@ -145,7 +144,7 @@ def refresh_state(spark: SparkSession, reports: DataFrame, path: str,
     """Build the current state from reports before ``split_at``, then upsert the rest."""
     upsert_latest(spark, reports.filter(F.col("reported_at") < F.lit(split_at)), path)
     upsert_latest(spark, reports.filter(F.col("reported_at") >= F.lit(split_at)), path)
-    return spark.read.parquet(path).drop("_bucket")
+    return read_state(spark, path, reports.schema)
 
 
 # ---------------------------------------------------------------------------
@@ -214,16 +213,14 @@ def payroll_ingest_validated_job(spark, data_dir):
     run = storage.new_run_dir(spark, "payroll-ingest")
     tagged = validate_payroll(i.payroll, i.industry_branches, i.payroll_value_types,
                               i.payroll_calculations)
-    split_validated(tagged, f"{run}/clean", f"{run}/quarantine", schemas.PAYROLL.names)
-    return storage.read_back(spark, f"{run}/quarantine", schemas.REJECTS)
+    return split_validated(tagged, f"{run}/validated")[1]
 
 
 def food_prices_ingest_validated_job(spark, data_dir):
     i = PanelInputs.load(spark, data_dir)
     run = storage.new_run_dir(spark, "prices-ingest")
     tagged = validate_food_prices(i.food_prices, i.price_categories, i.price_regions)
-    split_validated(tagged, f"{run}/clean", f"{run}/quarantine", schemas.FOOD_PRICES.names)
-    return storage.read_back(spark, f"{run}/quarantine", schemas.REJECTS)
+    return split_validated(tagged, f"{run}/validated")[1]
 
 
 def payroll_latest_revision_job(spark, data_dir):

@@ -53,14 +53,14 @@ _CLEAN_PRICES = f"""(SELECT * FROM ({FOOD_PRICES_LATEST_SQL}) p
 CLEAN_MART_SQL = f"""WITH
 ap_groups AS (
     SELECT CAST(year(p.date_from) AS INTEGER) AS year, c.name AS item,
-           sum({units('p.value', 2)}) AS s, count(p.value) AS n,
+           sum({units('p.value')}) AS s, count(p.value) AS n,
            min(struct_pack(q := c.price_value, u := c.price_unit)) AS pack
     FROM {_CLEAN_PRICES} p JOIN price_categories c ON c.code = p.category_code
     WHERE p.region_code IS NOT NULL AND p.date_from IS NOT NULL AND year(p.date_from) <> 0
     GROUP BY 1, 2
 ),
 annual_prices AS (
-    SELECT year, item, {units_mean('s', 'n', 2, 2)} AS avg_price,
+    SELECT year, item, {units_mean('s', 'n', 2)} AS avg_price,
            CAST(pack.q AS DOUBLE) AS quantity, pack.u AS unit
     FROM ap_groups
 ),

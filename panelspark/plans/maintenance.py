@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schemas
-from panelspark.functions import PAYROLL_SCALE, mean_from_units
+from panelspark.functions import mean_from_sums
 from panelspark.plans import marts, questions
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources import storage
@@ -23,25 +22,42 @@ from panelspark.sources.tables import PanelInputs
 
 # Arrival time splitting reports into the first build and the later refresh.
 REFRESH_CUTOFF = datetime(2015, 1, 1)
+# Stored annual tables of a backfill.
+ANNUAL_WAGES = "industry_code STRING, industry STRING, avg_wage DOUBLE, year INT"
+ANNUAL_PRICES = "item STRING, avg_price DOUBLE, quantity DOUBLE, unit STRING, year INT"
+# Sums and counts that one batch of reports adds, per measure, group code and year.
+SUMS = "measure STRING, code STRING, year INT, units DECIMAL(38,12), n BIGINT"
 # Moment at which the point-in-time mart is reconstructed.
 AS_OF = datetime(2012, 6, 30)
 
 
-def _overwrite_years(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_years(mart: DataFrame, path: str, years: list[int]) -> None:
+    """Replace the given years of a stored mart; a year without rows becomes empty.
+
+    ``years`` holds one small integer per calendar year.
+    """
+    mart = storage.stored(mart, "mart-years")
+    (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("wage_year").parquet(path))
+    filled = {r.wage_year for r in mart.select("wage_year").distinct().collect()}
+    for year in set(years) - filled:
+        mart.limit(0).drop("wage_year").write.mode("overwrite").parquet(f"{path}/wage_year={year}")
 
 
 def read_partitioned_mart(spark: SparkSession, path: str) -> DataFrame:
     """A year-partitioned mart read back in the mart's column order and types."""
-    return storage.conform(spark.read.parquet(path).select(*schemas.MART.names), schemas.MART)
+    return spark.read.schema(schemas.MART).parquet(path).select(*schemas.MART.names)
 
 
 # ---------------------------------------------------------------------------
 # Appending the mart again
 
 def append_mart_twice(spark: SparkSession, mart: DataFrame, path: str) -> DataFrame:
-    """Create the empty typed mart table, append the rows twice, read it back."""
+    """Create the empty typed mart table, append the rows twice, read it back.
+
+    The mart is computed once, stored, and appended from there.
+    """
+    mart = storage.stored(mart, "mart")
     storage.create_table(spark, path, schemas.MART)
     storage.append_rows(mart, path, schemas.MART)
     storage.append_rows(mart, path, schemas.MART)
@@ -53,10 +69,9 @@ def append_mart_twice(spark: SparkSession, mart: DataFrame, path: str) -> DataFr
 
 def completed_steps(spark: SparkSession, progress_path: str) -> set[str]:
     """Steps recorded as finished by earlier runs of the backfill."""
-    try:
-        rows = spark.read.schema("step STRING").parquet(progress_path).distinct().collect()
-    except AnalysisException:
+    if not storage.exists(spark, progress_path):
         return set()
+    rows = spark.read.schema("step STRING").parquet(progress_path).distinct().collect()
     return {r.step for r in rows}
 
 
@@ -85,8 +100,11 @@ def backfill_mart(spark: SparkSession, inputs: PanelInputs, table_path: str, wor
         wages.write.mode("overwrite").partitionBy("year").parquet(wages_path)
         prices.write.mode("overwrite").partitionBy("year").parquet(prices_path)
         _record(spark, progress, "annual")
-    wages = spark.read.parquet(wages_path)
-    prices = spark.read.parquet(prices_path)
+    wages = spark.read.schema(ANNUAL_WAGES).parquet(wages_path)
+    prices = spark.read.schema(ANNUAL_PRICES).parquet(prices_path)
+    if "annual" not in done:  # an empty mart is a table too
+        _overwrite_years(storage.conform(marts.wage_price_mart(wages, prices).limit(0),
+                                         schemas.MART), table_path, [])
     # One small integer per calendar year that has wages.
     candidates = sorted(r.year for r in wages.select("year").distinct().collect())
     written: list[int] = []
@@ -106,7 +124,7 @@ def write_mart_year(wages: DataFrame, prices: DataFrame, table_path: str, year:
     annual wages and prices. Writing the same year twice leaves it as written once."""
     mart = marts.wage_price_mart(wages.filter(F.col("year") == year),
                                  prices.filter(F.col("year") == year))
-    _overwrite_years(storage.conform(mart, schemas.MART), table_path)
+    _overwrite_years(storage.conform(mart, schemas.MART), table_path, [year])
 
 
 # ---------------------------------------------------------------------------
@@ -129,7 +147,7 @@ def annual_from_state(wages: DataFrame, prices: DataFrame,
     """Annual wages and prices from stored group sums: the same means as from raw rows."""
     w = marts.label_industries(wages, inputs.industry_branches).select(
         "industry_code", "industry", F.col("year").cast("int").alias("year"),
-        mean_from_units("units", "n", PAYROLL_SCALE, 0).alias("avg_wage"))
+        mean_from_sums("units", "n", 0).alias("avg_wage"))
     p = marts.annual_prices_from_partials(marts.label_categories(prices,
                                                                  inputs.price_categories))
     return w, p
@@ -141,49 +159,31 @@ def mart_from_state(wages: DataFrame, prices: DataFrame, inputs: PanelInputs) ->
                            schemas.MART)
 
 
-def _merge_sums(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    both = old.select(*keys, "units", "n").unionByName(new.select(*keys, "units", "n"))
-    return both.groupBy(*keys).agg(F.sum("units").cast("decimal(38,0)").alias("units"),
-                                   F.sum("n").alias("n"))
-
-
-def refresh_mart(spark: SparkSession, inputs: PanelInputs, batch: PanelInputs,
+def refresh_mart(spark: SparkSession, inputs: PanelInputs, batch: PanelInputs, batch_id: str,
                  state_dir: str, mart_path: str, params: PanelParams = DEFAULT) -> None:
-    """Merge one batch of new reports into the stored sums and the stored mart.
-
-    Sums and counts per wage group and per price group are kept exactly
-    (decimal unit sums), so merging a batch gives the same means as a full
-    rebuild. Only the years the batch touches are recomputed: every stored
-    group of those years is summed with the batch's groups, the result is
-    checkpointed and then replaces those year partitions of the sums and of
-    the mart.
+    """Add one batch of new reports to the stored mart.
+
+    The exact sums and counts of each batch are stored as one table in a folder
+    named by ``batch_id``, and the groups' totals are the sums over all batches.
+    Running a batch again, after a stop at any point or by mistake, replaces its
+    own folder and so never counts it twice. Only the years the batch touches are
+    recomputed. The batch is read once; its sums hold one row per group.
     """
-    wages_path, prices_path = f"{state_dir}/wage_sums", f"{state_dir}/price_sums"
-    new_w = wage_state(batch, params)
-    new_p = price_state(batch)
-    try:
-        old_w = spark.read.parquet(wages_path)
-        old_p = spark.read.parquet(prices_path)
-    except AnalysisException:
-        old_w = old_p = None
-    if old_w is None:
-        merged_w, merged_p = new_w, new_p
-    else:
-        touched = (new_w.select("year").unionByName(new_p.select("year")).distinct())
-        merged_w = _merge_sums(old_w.join(touched, "year", "left_semi"), new_w,
-                               ["industry_code", "year"])
-        merged_p = _merge_sums(old_p.join(touched, "year", "left_semi"), new_p,
-                               ["year", "category_code"])
-    merged_w = merged_w.select("industry_code", F.col("year").cast("int").alias("year"),
-                               F.col("units").cast("decimal(38,0)").alias("units"),
-                               F.col("n").cast("long").alias("n")).checkpoint()
-    merged_p = merged_p.select(F.col("year").cast("int").alias("year"), "category_code",
-                               F.col("units").cast("decimal(38,0)").alias("units"),
-                               F.col("n").cast("long").alias("n")).checkpoint()
-    for df, path in ((merged_w, wages_path), (merged_p, prices_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(path))
-    _overwrite_years(mart_from_state(merged_w, merged_p, inputs), mart_path)
+    w = wage_state(batch, params).select(F.lit("wage").alias("measure"),
+                                         F.col("industry_code").alias("code"), "year", "units", "n")
+    p = price_state(batch).select(F.lit("price").alias("measure"),
+                                  F.col("category_code").cast("string").alias("code"),
+                                  "year", "units", "n")
+    own = f"{state_dir}/batch={batch_id}"
+    w.unionByName(p).write.mode("overwrite").parquet(own)
+    years = [r.year for r in spark.read.schema(SUMS).parquet(own).select("year").distinct().collect()
+             if r.year is not None]
+    totals = (spark.read.schema(f"{SUMS}, batch STRING").parquet(state_dir)
+              .filter(F.col("year").isin(years)).groupBy("measure", "code", "year")
+              .agg(F.sum("units").cast("decimal(38,12)").alias("units"), F.sum("n").alias("n")))
+    wages = totals.filter("measure = 'wage'").withColumnRenamed("code", "industry_code")
+    prices = totals.filter("measure = 'price'").withColumn("category_code", F.col("code").cast("int"))
+    _overwrite_years(mart_from_state(wages, prices, inputs), mart_path, years)
 
 
 def _arrived(inputs: PanelInputs, before: datetime | None = None,
@@ -258,10 +258,10 @@ def partitioned_mart_backfill_job(spark, data_dir):
 def incremental_mart_refresh_job(spark, data_dir):
     inputs = PanelInputs.load(spark, data_dir)
     run = storage.new_run_dir(spark, "mart-refresh")
-    refresh_mart(spark, inputs, _arrived(inputs, before=REFRESH_CUTOFF), f"{run}/state",
-                 f"{run}/mart")
-    refresh_mart(spark, inputs, _arrived(inputs, since=REFRESH_CUTOFF), f"{run}/state",
-                 f"{run}/mart")
+    refresh_mart(spark, inputs, _arrived(inputs, before=REFRESH_CUTOFF), "first",
+                 f"{run}/state", f"{run}/mart")
+    refresh_mart(spark, inputs, _arrived(inputs, since=REFRESH_CUTOFF), "second",
+                 f"{run}/state", f"{run}/mart")
     return read_partitioned_mart(spark, f"{run}/mart")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schemas
-from panelspark.functions import PAYROLL_SCALE, PRICE_SCALE, mean_from_units, units_sum
+from panelspark.functions import exact_sum, mean_from_sums, number_count
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources import storage
 from panelspark.sources.tables import PanelInputs
@@ -37,8 +37,8 @@ def regional_price_rows(food_prices: DataFrame) -> DataFrame:
 def price_partials(rows: DataFrame, *keys) -> DataFrame:
     """Per (year, category code, keys): exact unit sum, value count and row count."""
     return rows.groupBy(F.year("date_from").alias("year"), "category_code", *keys).agg(
-        units_sum("value", PRICE_SCALE).alias("units"),
-        F.count("value").alias("n"),
+        exact_sum("value").alias("units"),
+        number_count("value").alias("n"),
     )
 
 
@@ -56,7 +56,7 @@ def label_categories(partials: DataFrame, price_categories: DataFrame) -> DataFr
 def annual_prices_from_partials(labelled: DataFrame) -> DataFrame:
     """Merge codes sharing a name: exact mean over all their rows, smallest pack."""
     merged = labelled.groupBy("year", "item").agg(
-        mean_from_units("sum(units)", "sum(n)", PRICE_SCALE, 2).alias("avg_price"),
+        mean_from_sums("sum(units)", "sum(n)", 2).alias("avg_price"),
         F.min(F.struct("price_value", "price_unit")).alias("pack"),
     )
     return merged.select(
@@ -113,8 +113,8 @@ def wage_partials(payroll: DataFrame, value_types: DataFrame, calculations: Data
     return (rows.filter(F.col("industry_branch_code").isNotNull())
             .groupBy(F.col("industry_branch_code").alias("industry_code"),
                      F.col("payroll_year").alias("year"), *keys)
-            .agg(units_sum("value", PAYROLL_SCALE).alias("units"),
-                 F.count("value").alias("n")))
+            .agg(exact_sum("value").alias("units"),
+                 number_count("value").alias("n")))
 
 
 def label_industries(partials: DataFrame, industries: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def annual_wages(payroll: DataFrame, industries: DataFrame, value_types: DataFra
         "industry_code",
         "industry",
         F.col("year").cast("int").alias("year"),
-        mean_from_units("units", "n", PAYROLL_SCALE, digits).alias(name),
+        mean_from_sums("units", "n", digits).alias(name),
     )
 
 

@@ -16,11 +16,11 @@ FROM food_prices p JOIN price_categories c ON c.code = p.category_code
 LEFT JOIN price_regions r ON r.code = p.region_code"""
 
 _REGIONAL = f"""regional AS (
-    SELECT region_code, year, item, {units_mean('s', 'n', 2, 2)} AS avg_price,
+    SELECT region_code, year, item, {units_mean('s', 'n', 2)} AS avg_price,
            CAST(n AS BIGINT) AS observations
     FROM (
         SELECT p.region_code, CAST(year(p.date_from) AS INTEGER) AS year, c.name AS item,
-               sum({units('p.value', 2)}) AS s, count(p.value) AS n
+               sum({units('p.value')}) AS s, count(p.value) AS n
         FROM food_prices p JOIN price_categories c ON c.code = p.category_code
         WHERE p.region_code IS NOT NULL AND p.date_from IS NOT NULL
           AND year(p.date_from) <> 0
@@ -39,10 +39,10 @@ FROM regional WHERE avg_price IS NOT NULL GROUP BY item, year"""
 
 NATIONAL_VS_REGIONAL_SQL = f"""WITH sums AS (
     SELECT c.name AS item, CAST(year(p.date_from) AS INTEGER) AS year,
-           sum({units('p.value', 2)}) FILTER (WHERE p.region_code IS NULL) AS ns,
+           sum({units('p.value')}) FILTER (WHERE p.region_code IS NULL) AS ns,
            count(p.value) FILTER (WHERE p.region_code IS NULL) AS nn,
            count(*) FILTER (WHERE p.region_code IS NULL) AS nrows,
-           sum({units('p.value', 2)}) FILTER (WHERE p.region_code IS NOT NULL) AS rs,
+           sum({units('p.value')}) FILTER (WHERE p.region_code IS NOT NULL) AS rs,
            count(p.value) FILTER (WHERE p.region_code IS NOT NULL) AS rn,
            count(*) FILTER (WHERE p.region_code IS NOT NULL) AS rrows
     FROM food_prices p JOIN price_categories c ON c.code = p.category_code
@@ -50,8 +50,8 @@ NATIONAL_VS_REGIONAL_SQL = f"""WITH sums AS (
     GROUP BY 1, 2
 ),
 prices AS (
-    SELECT item, year, {units_mean('ns', 'nn', 2, 2)} AS national_price,
-           {units_mean('rs', 'rn', 2, 2)} AS regional_price
+    SELECT item, year, {units_mean('ns', 'nn', 2)} AS national_price,
+           {units_mean('rs', 'rn', 2)} AS regional_price
     FROM sums WHERE nrows > 0 AND rrows > 0
 )
 SELECT item, year, national_price, regional_price,
@@ -61,7 +61,7 @@ FROM prices"""
 
 WEEKLY_CATEGORY_PRICES_SQL = f"""SELECT category_code, date_from AS week_start,
        CAST(count(*) AS BIGINT) AS observations,
-       CAST(sum({units('value', 2)}) AS DOUBLE) / (count(*) * 100.0) AS mean_price
+       CAST(sum({units('value')}) AS DOUBLE) / 1e12 / count(*) AS mean_price
 FROM food_prices
 WHERE region_code IS NOT NULL AND date_from IS NOT NULL AND value IS NOT NULL
 GROUP BY category_code, date_from"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions import PAYROLL_SCALE, exact_mean, mean_from_units, round_half_even
+from panelspark.functions import exact_mean, mean_from_sums, round_half_even
 from panelspark.functions import safe_ratio
 from panelspark.operators import panel
 from panelspark.operators.median import exact_median
@@ -43,7 +43,7 @@ def quarterly_wages(payroll: DataFrame, industries: DataFrame, value_types: Data
     out = marts.label_industries(partials, industries)
     return out.select("industry_code", "industry", F.col("year").cast("int").alias("year"),
                       F.col("quarter").cast("int").alias("quarter"),
-                      mean_from_units("units", "n", PAYROLL_SCALE, 0)
+                      mean_from_sums("units", "n", 0)
                       .alias("avg_wage"))
 
 
@@ -130,7 +130,7 @@ def national_wage_totals(payroll: DataFrame, value_types: DataFrame, calculation
     rows = marts.wage_rows(payroll, value_types, calculations, params.value_type,
                            params.calculation).filter(F.col("industry_branch_code").isNull())
     return rows.groupBy(F.col("payroll_year").alias("year")).agg(
-        exact_mean("value", PAYROLL_SCALE, 0).alias("avg_wage"),
+        exact_mean("value", 0).alias("avg_wage"),
         F.count("*").alias("reports"))
 
 

@@ -19,10 +19,10 @@ JOIN payroll_value_types v ON p.value_type_code = v.code
 JOIN payroll_calculations c ON p.calculation_code = c.code"""
 
 QUARTERLY_WAGES_SQL = f"""SELECT industry_code, industry, year, quarter,
-       {units_mean('s', 'n', 3, 0)} AS avg_wage
+       {units_mean('s', 'n', 0)} AS avg_wage
 FROM (
     SELECT p.industry_branch_code AS industry_code, i.name AS industry, p.payroll_year AS year,
-           p.payroll_quarter AS quarter, sum({units('p.value', 3)}) AS s, count(p.value) AS n
+           p.payroll_quarter AS quarter, sum({units('p.value')}) AS s, count(p.value) AS n
     {_KEPT}
     GROUP BY 1, 2, 3, 4
 )"""
@@ -50,9 +50,9 @@ QUARTER_COMPLETENESS_SQL = f"""SELECT p.industry_branch_code AS industry_code, p
 {_KEPT} AND p.value IS NOT NULL
 GROUP BY 1, 2"""
 
-NATIONAL_WAGE_TOTALS_SQL = f"""SELECT year, {units_mean('s', 'n', 3, 0)} AS avg_wage, reports
+NATIONAL_WAGE_TOTALS_SQL = f"""SELECT year, {units_mean('s', 'n', 0)} AS avg_wage, reports
 FROM (
-    SELECT p.payroll_year AS year, sum({units('p.value', 3)}) AS s, count(p.value) AS n,
+    SELECT p.payroll_year AS year, sum({units('p.value')}) AS s, count(p.value) AS n,
            CAST(count(*) AS BIGINT) AS reports
     FROM payroll p
     JOIN payroll_value_types v ON p.value_type_code = v.code

@@ -38,6 +38,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/panelspark-runs/{label}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, in whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new run folder and read back."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to ``schema`` by position and cast them to its types."""
     renamed = df.toDF(*schema.names)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark import schemas
-from panelspark.functions import PAYROLL_SCALE, mean_from_units, units_sum
+from panelspark.functions import exact_sum, mean_from_sums, number_count
 from panelspark.plans import marts
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources import storage
@@ -79,8 +79,8 @@ def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: Data
                 .groupBy(F.col("industry_branch_code").alias("industry_code"),
                          F.col("payroll_year").alias("year"),
                          "value_type_code", "calculation_code")
-                .agg(units_sum("value", PAYROLL_SCALE).alias("units"),
-                     F.count("value").alias("n")))
+                .agg(exact_sum("value").alias("units"),
+                     number_count("value").alias("n")))
 
     def publish(groups: DataFrame, batch_id: int) -> None:
         kept = marts.wage_rows(groups, value_types, calculations, params.value_type,
@@ -89,7 +89,7 @@ def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: Data
                                                          F.sum("n").alias("n"))
         table = marts.label_industries(sums, industries).select(
             "industry_code", "industry", F.col("year").cast("int").alias("year"),
-            mean_from_units("units", "n", PAYROLL_SCALE, 0).alias("avg_wage"))
+            mean_from_sums("units", "n", 0).alias("avg_wage"))
         table.write.mode("overwrite").parquet(result_path)
 
     return _run(partials.writeStream.outputMode("complete"), checkpoint, publish, once)

@@ -14,7 +14,7 @@ STREAMED_ANNUAL_WAGES_SQL = ANNUAL_WAGES_SQL
 
 ON_TIME_WEEKLY_PRICES_SQL = f"""SELECT category_code, date_from AS week_start,
        CAST(count(*) AS BIGINT) AS observations,
-       CAST(sum({units('value', 2)}) AS DOUBLE) / (count(*) * 100.0) AS mean_price
+       CAST(sum({units('value')}) AS DOUBLE) / 1e12 / count(*) AS mean_price
 FROM food_prices
 WHERE value IS NOT NULL AND date_from IS NOT NULL AND date_to IS NOT NULL
   AND region_code IS NOT NULL AND reported_at <= date_to + INTERVAL 14 DAY

@@ -18,12 +18,11 @@ calendar, not with the number of observations.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schemas
-from panelspark.functions import PRICE_SCALE, units_sum
+from panelspark.functions import exact_sum, number_count, safe_ratio
 from panelspark.sources import storage
 from panelspark.streaming.annual import stream_source, table_stream_path
 
@@ -45,7 +44,7 @@ def classify(source: DataFrame, max_lateness_days: int = MAX_LATENESS_DAYS) -> D
 
 
 def _weekly_table(groups: DataFrame) -> DataFrame:
-    mean = F.col("units").cast("double") / (F.col("observations") * float(10**PRICE_SCALE))
+    mean = safe_ratio(F.col("units").cast("double"), F.col("numbers"))
     return groups.select("category_code", "week_start", "observations",
                          mean.alias("mean_price"))
 
@@ -60,7 +59,8 @@ def stream_on_time_weekly(spark: SparkSession, source: DataFrame, out_dir: str,
     groups = (rows.filter(F.col("on_time"))
               .groupBy("category_code", F.col("date_from").alias("week_start"))
               .agg(F.count("*").alias("observations"),
-                   units_sum("value", PRICE_SCALE).alias("units"),
+                   exact_sum("value").alias("units"),
+                   number_count("value").alias("numbers"),
                    F.max("bound").alias("bound"),
                    F.max("reported_at").alias("last_arrival")))
     emitted_path = f"{out_dir}/emitted"
@@ -72,12 +72,10 @@ def stream_on_time_weekly(spark: SparkSession, source: DataFrame, out_dir: str,
         if clock is None:
             return
         closed = snapshot.filter(F.col("bound") < F.lit(clock))
-        try:
+        if storage.exists(spark, emitted_path):
             done = spark.read.schema(WEEKLY).parquet(emitted_path)
             closed = closed.join(done.select("category_code", "week_start"),
                                  ["category_code", "week_start"], "left_anti")
-        except AnalysisException:
-            pass
         _weekly_table(closed).write.mode("append").parquet(emitted_path)
 
     agg_query = (groups.writeStream.outputMode("complete")

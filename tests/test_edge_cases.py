@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from panel_fixture import CATEGORIES, PARAMS, make_inputs, rows
 from panelspark import schemas
-from panelspark.functions import exact_mean, percent_change, round_half_even
+from panelspark.functions import exact_mean, exact_sum, percent_change, round_half_even
 from panelspark.plans import marts, questions
 from panelspark.sources import storage
 
@@ -24,15 +24,15 @@ def test_half_even_on_scaled_values(spark):
 def test_exact_mean_ties_go_to_even(spark):
     df = spark.createDataFrame([("a", 100.0), ("a", 101.0), ("b", 101.0), ("b", 102.0),
                                 ("c", -101.0), ("c", -102.0), ("d", None)], "k string, v double")
-    got = dict(df.groupBy("k").agg(exact_mean("v", 3, 0).alias("m")).collect())
+    got = dict(df.groupBy("k").agg(exact_mean("v", 0).alias("m")).collect())
     assert got == {"a": 100.0, "b": 102.0, "c": -102.0, "d": None}
 
 
 def test_exact_mean_of_prices_is_partition_independent(spark):
     values = [(0.01 * i,) for i in range(1, 2001)]
     df = spark.createDataFrame(values, "v double")
-    a = df.agg(exact_mean("v", 2, 2)).first()[0]
-    b = df.repartition(37).agg(exact_mean("v", 2, 2)).first()[0]
+    a = df.agg(exact_mean("v", 2)).first()[0]
+    b = df.repartition(37).agg(exact_mean("v", 2)).first()[0]
     assert a == b == 10.0
 
 
@@ -225,3 +225,24 @@ def test_real_wage_index_matches_brute_force(spark):
                   "price_index double, real_wage_index double"))
     assert any(r[0] == "Fishing" and r[3] is None for r in got)
     assert "Salt" in {r.item for r in m}
+
+
+def test_exact_means_keep_every_decimal_and_skip_nan(spark):
+    """Hand-worked: four prices average 1.0065; NaN is no number and is left out."""
+    df = spark.createDataFrame([(v,) for v in (1.004, 1.004, 1.004, 1.014, float("nan"))],
+                               "v DOUBLE").repartition(3)
+    assert df.agg(exact_mean("v", 2)).first()[0] == 1.01
+    small = spark.createDataFrame([(0.004,), (0.004,)], "v DOUBLE")
+    assert small.agg(exact_sum("v").cast("double")).first()[0] == 0.008
+
+
+def test_macro_table_holds_the_readings_of_one_continent(spark):
+    """Hand-worked: a repeated country counts once, a country without continent not at all."""
+    countries = spark.createDataFrame(
+        [("A", "Europe"), ("A", "Europe"), ("B", "Asia"), ("C", None)],
+        "country STRING, continent STRING")
+    economies = spark.createDataFrame(
+        [(c, 2000, 1.0, 2.0, None, None) for c in "ABCD"],
+        "country STRING, year INT, population DOUBLE, gdp DOUBLE, gini DOUBLE, taxes DOUBLE")
+    got = marts.macro_indicators(economies, countries).collect()
+    assert [tuple(r) for r in got] == [("A", 2000, 1.0, 2.0, None, None)]
