@@ -20,7 +20,8 @@
 Every check counts the exact intersection of the two sets. Words are runs of
 characters other than space and the controls tab to carriage return, A-Z in
 lower case. A text of fewer than five words is one shingle; a null or empty text
-has none and links to nothing. Rows that share an id count as one document.
+has none and links to nothing. Rows that share an id count as one document,
+but a row without words never leaves its own id.
 """
 
 from __future__ import annotations

@@ -128,8 +128,10 @@ def later_windows(anchor: np.ndarray, order: np.ndarray, text: np.ndarray, start
             continue
         key = interval[here] * n + same_left[here]
         ranked = np.lexsort((order[here], key))
-        repeats = key[ranked][1:] == key[ranked][:-1]
-        later[here[ranked[1:][repeats]], distance] = True
+        place = order[here][ranked]
+        starts = np.flatnonzero(np.diff(key[ranked], prepend=-1))
+        earliest = np.repeat(place[starts], np.diff(np.append(starts, len(ranked))))
+        later[here[ranked[place > earliest]], distance] = True
     return later
 
 
@@ -143,8 +145,10 @@ def extend_suffixes(contexts: DataFrame) -> DataFrame:
         data = data.chunk(0) if isinstance(data, pa.ChunkedArray) else data
         lengths = np.array([len(x.as_buffer()) for x in data])
         text = np.frombuffer(b"".join(x.as_buffer() for x in data), np.uint8)
-        order = np.empty(len(lengths), np.int64)
-        order[np.lexsort((col["place"], col["version"], col["doc_id"]))] = np.arange(len(lengths))
+        order = np.zeros(len(lengths), np.int64)  # repeated rows share a rank
+        names = [col["place"], col["version"], col["doc_id"]]
+        by = np.lexsort(names)
+        order[by[1:]] = np.cumsum(np.any([np.diff(c[by]) != 0 for c in names], axis=0))
         left, nearest = col["place"] - col["first"], col["place"] - col["last"]
         later = later_windows(col["anchor"], order, text, np.cumsum(lengths) - lengths + left,
                               left, nearest)
