@@ -14,7 +14,9 @@
 5. Under each key all nodes are checked against the one with the smallest share
    of shingles of its own, usually the original of a group of copies. What this
    links is one component, so afterwards only pairs from different components
-   under a key remain to be checked. Large groups of near copies thus cost their
+   remain to be checked.
+6. Those are found by their prefixes: the rarest shingles of each set, so many that
+   two similar sets must share one. A group of near copies thus costs about its
    size, not its square, and no link between components is missed.
 
 Every check counts the exact intersection of the two sets. Words are runs of
@@ -128,6 +130,40 @@ def index_keys(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes.select("node", "n"), shared.select(key.alias("key"), "node")
 
 
+def mixed_keys(index: DataFrame) -> DataFrame:
+    """Keys whose nodes are in more than one component."""
+    ends = index.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return ends.filter("low < high").select("key")
+
+
+def rare_prefix_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) from different components that can still be similar enough.
+
+    Shingles are ordered from rare to frequent. The first one that two sets share
+    needs enough shingles after it on both sides (``rest``), so only the start of
+    each set is indexed. What all copies of a text have in common comes late in
+    that order, past the start of any copy that differs too much from them.
+    """
+    each = sets.select("node", "component", "n", F.explode("shingles").alias("key"))
+    common = each.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
+    ordered = each.join(common, "key").groupBy("node", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("by_rarity"))
+    starts = (ordered.withColumn("most", F.size("by_rarity"))
+              .withColumn("by_rarity", F.slice("by_rarity", 1, F.greatest(
+                  F.lit(0), F.floor(F.col("most") - 0.75 * F.col("n")) + 1).cast("int")))
+              .select("node", "component", "n", "most", F.posexplode("by_rarity").alias("i", "s"))
+              .select("node", "component", "n", (F.col("most") - F.col("i")).alias("rest"), "s.key"))
+    starts = stored(starts, "rare-prefixes")
+    smallest = starts.groupBy("key").agg(F.min("n").alias("least_n"))
+    able = starts.join(smallest, "key").filter("7 * rest >= 3 * (n + least_n)")
+    able = stored(able.join(mixed_keys(able), "key"), "open-prefixes")
+    side = {s: able.select("key", F.col("node").alias(s), *(F.col(c).alias(f"{c}_{s}")
+                                                            for c in ("component", "n", "rest")))
+            for s in "ab"}
+    return (side["a"].join(side["b"], "key").filter("component_a < component_b")
+            .filter(similar("a", "b", F.least("rest_a", "rest_b"))).select("a", "b").distinct())
+
+
 def near_links(docs: DataFrame, samples: DataFrame) -> DataFrame:
     """(node, component) of all nodes with a link."""
     nodes, keys = index_keys(samples)
@@ -153,19 +189,8 @@ def near_links(docs: DataFrame, samples: DataFrame) -> DataFrame:
     found = components(links)
     labelled = index.join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"),
-                                        F.max("component").alias("high")).filter("low < high")
-    still_open = stored(labelled.join(mixed.select("key"), "key"), "open-index")
-    all_keys = still_open.groupBy("node").agg(F.collect_set("key").alias("keys"))
-    open_index = still_open.join(all_keys, "node")
-    side = {s: open_index.select("key", *(F.col(c).alias(f"{c}_{s}") for c in
-                                          ("component", "n", "rest", "keys")),
-                                 F.col("node").alias(s))
-            for s in "ab"}
-    # A pair that shares several keys is made under the smallest of them only.
-    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key")
-    across = side["a"].join(side["b"], "key").filter("component_a < component_b").filter(
-        possible).filter(once).select("a", "b").distinct()
+    unsettled = labelled.join(mixed_keys(labelled), "key").select("node", "component").distinct()
+    across = rare_prefix_pairs(sets.join(unsettled, "node"))
     more = stored(linked(across, sets), "near-links")
     return components(links.union(more)) if more.take(1) else found
 
