@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions import exact_mean, mean_from_sums, round_half_even
-from panelspark.functions import safe_ratio
+from panelspark.functions import exact_mean, exact_sum, mean_from_sums, number_count
+from panelspark.functions import round_half_even, safe_ratio
 from panelspark.operators import panel
 from panelspark.operators.median import exact_median
 from panelspark.plans import marts
@@ -65,15 +65,40 @@ def quarterly_wage_growth(quarterly: DataFrame) -> DataFrame:
         "prev_avg_wage", round_half_even(F.col("change"), 1).alias("growth_pct"))
 
 
+def labelled_sums(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,
+                  calculations: DataFrame) -> DataFrame:
+    """Exact sums per industry code, year, measure and basis, from one read of the reports."""
+    sums = payroll.filter(F.col("industry_branch_code").isNotNull()).groupBy(
+        F.col("industry_branch_code").alias("industry_code"), F.col("payroll_year").alias("year"),
+        "value_type_code", "calculation_code").agg(
+        exact_sum("value").alias("total"), number_count("value").alias("n"))
+    types = value_types.select(F.col("code").alias("value_type_code"),
+                               F.col("name").alias("value_type"))
+    bases = calculations.select(F.col("code").alias("calculation_code"),
+                                F.col("name").alias("calculation"))
+    return marts.label_industries(sums, industries).join(types, "value_type_code").join(
+        bases, "calculation_code")
+
+
+def side_by_side(sums: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Sums of two selections of ``labelled_sums`` per industry code and year that has both."""
+    sides = {"a": a, "b": b}
+    per = sums.groupBy("industry_code", "year").agg(
+        *(F.count_if(rows).alias(f"rows_{s}") for s, rows in sides.items()),
+        *(F.sum(F.when(rows, F.col(c))).alias(f"{c}_{s}")
+          for s, rows in sides.items() for c in ("total", "n")))
+    return per.filter("rows_a > 0 AND rows_b > 0")
+
+
 def fte_vs_physical_wages(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,
                           calculations: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
     """Head-count wage beside full-time-equivalent wage, and their ratio (4 decimals)."""
-    phys = marts.annual_wages(payroll, industries, value_types, calculations,
-                              params.value_type, params.calculation, name="physical_wage")
-    fte = marts.annual_wages(payroll, industries, value_types, calculations,
-                             params.value_type, params.fte_calculation, name="fte_wage")
-    both = phys.select("industry_code", "year", "physical_wage").join(
-        fte.select("industry_code", "year", "fte_wage"), ["industry_code", "year"], "inner")
+    sums = labelled_sums(payroll, industries, value_types, calculations).filter(
+        F.col("value_type") == params.value_type)
+    both = side_by_side(sums, F.col("calculation") == params.calculation,
+                        F.col("calculation") == params.fte_calculation).select(
+        "industry_code", "year", mean_from_sums("total_a", "n_a", 0).alias("physical_wage"),
+        mean_from_sums("total_b", "n_b", 0).alias("fte_wage"))
     return both.withColumn(
         "ratio", round_half_even(safe_ratio(F.col("fte_wage"), F.col("physical_wage")), 4))
 

@@ -31,6 +31,19 @@ PAYROLL = _struct(
     ("reported_at", TimestampNTZType()),
 )
 
+# Wage reports per region, all industries together.
+REGIONAL_PAYROLL = _struct(
+    ("id", LongType()),
+    ("value", DoubleType()),
+    ("value_type_code", IntegerType()),
+    ("unit_code", IntegerType()),
+    ("calculation_code", IntegerType()),
+    ("region_code", StringType()),
+    ("payroll_year", IntegerType()),
+    ("payroll_quarter", IntegerType()),
+    ("reported_at", TimestampNTZType()),
+)
+
 FOOD_PRICES = _struct(
     ("id", LongType()),
     ("value", DoubleType()),
