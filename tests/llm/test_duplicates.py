@@ -1,6 +1,7 @@
 """Near duplicates, repeated strings and overlapping lines against brute force."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -13,7 +14,7 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+def components_of_all_pairs(texts):
     sets = [(i, shingle_set(t)) for i, t in texts]
     group = {i: i for i, _ in texts}
     for _ in texts:
@@ -21,11 +22,34 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
             for j, b in sets:
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
+    return sets, group
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts):
+    sets, group = components_of_all_pairs(texts)
     got = ngram_join.near_duplicates(docs).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == sorted(
         (i, len(s), group[i] if s else i) for i, s in sets)
 
 
+def test_links_between_groups_are_found(spark):
+    """Made-up copies around the threshold: some are similar only to each other."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts, walk = [(0, " ".join(base))], base
+    for i in range(1, 90):
+        copy = list(walk if i % 3 == 0 else base)
+        for at in rng.sample(range(5, 145, 10), rng.choice([2, 3, 4, 5])):
+            copy[at] = rng.choice("xyz")
+        if i % 3 == 0:
+            walk = copy
+        texts.append((i, " ".join(copy[:rng.choice([150, 150, 135])])))
+    _, group = components_of_all_pairs(texts)
+    assert 3 < len(set(group.values())) < 80
+    got = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
 def test_one_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
