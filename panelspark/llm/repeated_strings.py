@@ -213,9 +213,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                                                 " last long, context binary")
     found = extend_suffixes(contexts.repartition("anchor").sortWithinPartitions("anchor"))
     if repeated.filter(F.col("n") > HOT_ANCHOR).take(1):
-        # Dealt out once, for the aggregation and the join alike.
-        windows = map_rows(joined.filter("exists(runs, r -> r.hot)"), start_windows,
-                           f"{DOCUMENT}, place long, window long").repartition("window")
+        # Earliest places are combined before they are shuffled, and Spark splits the
+        # rows of a frequent window in the join, so no task gets all of them.
+        windows = stored(map_rows(joined.filter("exists(runs, r -> r.hot)"), start_windows,
+                                  f"{DOCUMENT}, place long, window long"), "frequent-windows")
         here = F.struct("doc_id", "version", "place")
         first = windows.groupBy("window").agg(F.min(here).alias("earliest"))
         found = found.union(windows.join(first, "window").filter(here != F.col("earliest")).select(
