@@ -54,8 +54,12 @@ DOCUMENT = "doc_id long, version long"
 RANGE = f"{DOCUMENT}, first long, last long"
 
 
-def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: (anchor hash, its place, first and last window)."""
+def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: (anchor hash, packed place and windows).
+
+    The windows begin at most ``GRAMS`` - 1 bytes before their anchor, so one number
+    holds its place and the distances to the first and the last of them.
+    """
     out = []
     for low in range(0, len(data) - MIN_LENGTH + 1, PIECE):
         piece = data[low:low + PIECE + MIN_LENGTH - 1]
@@ -69,13 +73,21 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         place = (least & PLACE_MASK).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
         last = np.append(first[1:], len(place)) - 1
-        out.append((hashes[place[first]].view(np.int64), place[first] + low, first + low, last + low))
-    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.empty(0, np.int64),) * 4
+        at = place[first]
+        out.append((hashes[at].view(np.int64),
+                    ((at + low) * GRAMS + at - first) * GRAMS + at - last))
+    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.empty(0, np.int64),) * 2
+
+
+def unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, first window, last window) of packed runs."""
+    place = run // GRAMS ** 2
+    return place, place - run // GRAMS % GRAMS, place - run % GRAMS
 
 
 def all_anchors(docs: DataFrame) -> DataFrame:
-    """(anchor, document, place, first and last window) of every run in every text."""
-    names = ["anchor", "place", "first", "last"]
+    """(document, anchor, packed run) of every run in every text."""
+    names = ["anchor", "run"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,6 +105,31 @@ def all_anchors(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"{DOCUMENT}, {', '.join(n + ' long' for n in names)}")
 
 
+def cut_contexts(joined: DataFrame) -> DataFrame:
+    """The bytes that the windows of each run cover, for anchors that are not hot."""
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "version", "anchor", "run")]
+                       + [("context", pa.binary())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                runs = part.column("runs")
+                row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+                anchor, run, hot = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten())
+                cold = ~hot.astype(bool)
+                row, anchor, run = row[cold], anchor[cold], run[cold]
+                _, first, last = unpacked(run)
+                texts = [t.as_buffer().to_pybytes() for t in part.column("text")]
+                contexts = [texts[i][a:b] for i, a, b in zip(
+                    row.tolist(), first.tolist(), (last + MIN_LENGTH).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), part.column("version").take(pa.array(row)),
+                     pa.array(anchor), pa.array(run), pa.array(contexts, pa.binary())], schema=schema)
+
+    return joined.mapInArrow(cut, f"{DOCUMENT}, anchor long, run long, context binary")
+
+
 def later_windows(anchor: np.ndarray, order: np.ndarray, text: np.ndarray, start: np.ndarray,
                   left: np.ndarray, nearest: np.ndarray) -> np.ndarray:
     """Which windows repeat an earlier one: a row per suffix, a column per distance.
@@ -141,6 +178,7 @@ def extend_suffixes(contexts: DataFrame) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.RecordBatch:
         col = {c: table.column(c).to_numpy() for c in table.column_names if c != "context"}
+        col["place"], first, last = unpacked(col["run"])
         data = table.column("context").combine_chunks()
         data = data.chunk(0) if isinstance(data, pa.ChunkedArray) else data
         lengths = np.array([len(x.as_buffer()) for x in data])
@@ -149,7 +187,7 @@ def extend_suffixes(contexts: DataFrame) -> DataFrame:
         names = [col["place"], col["version"], col["doc_id"]]
         by = np.lexsort(names)
         order[by[1:]] = np.cumsum(np.any([np.diff(c[by]) != 0 for c in names], axis=0))
-        left, nearest = col["place"] - col["first"], col["place"] - col["last"]
+        left, nearest = col["place"] - first, col["place"] - last
         later = later_windows(col["anchor"], order, text, np.cumsum(lengths) - lengths + left,
                               left, nearest)
         row, distance = np.nonzero(later)
@@ -186,32 +224,22 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     repeated = stored(all_anchors(docs).withColumn("n", occurrences).filter("n > 1"),
                       "repeated-anchors")
     runs = repeated.groupBy("doc_id", "version").agg(F.collect_list(F.struct(
-        "anchor", "place", "first", "last", (F.col("n") > HOT_ANCHOR).alias("hot"))).alias("runs"))
+        "anchor", "run", (F.col("n") > HOT_ANCHOR).alias("hot"))).alias("runs"))
     joined = docs.join(runs, ["doc_id", "version"]).select("doc_id", "version", "text", "runs")
 
-    def start_contexts():
-        def cut(doc_id, version, text, runs):
-            raw = text.encode()
-            for r in runs:
-                if not r["hot"]:
-                    yield (doc_id, version, r["anchor"], r["place"], r["first"], r["last"],
-                           raw[r["first"]:r["last"] + MIN_LENGTH])
-        return cut
-
     def start_windows():
         def hashes(doc_id, version, text, runs):
             data = np.frombuffer(text.encode(), np.uint8)
             for r in runs:
                 if r["hot"]:
-                    at = np.arange(r["first"], r["last"] + 1)
+                    _, low, high = unpacked(r["run"])
+                    at = np.arange(low, high + 1)
                     for place, value in zip(at.tolist(), slice_hashes(
                             data, at, at + MIN_LENGTH).view(np.int64).tolist()):
                         yield doc_id, version, place, value
         return hashes
 
-    contexts = map_rows(joined, start_contexts, f"{DOCUMENT}, anchor long, place long, first long,"
-                                                " last long, context binary")
-    found = extend_suffixes(contexts.repartition("anchor").sortWithinPartitions("anchor"))
+    found = extend_suffixes(cut_contexts(joined).repartition("anchor").sortWithinPartitions("anchor"))
     if repeated.filter(F.col("n") > HOT_ANCHOR).take(1):
         # Earliest places are combined before they are shuffled, and Spark splits the
         # rows of a frequent window in the join, so no task gets all of them.
