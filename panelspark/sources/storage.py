@@ -44,6 +44,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def publish(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as a new version of the table at ``path``.
+
+    Earlier versions stay readable while it is written. A version that is already
+    complete is left alone, so repeating a publication is harmless.
+    """
+    target = f"{path}/version-{version:012d}"
+    if not exists(df.sparkSession, f"{target}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(target)
+
+
+def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest complete version of a published table; no rows if there is none yet."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    versions = [f.getPath().getParent().toString() for f in files or []]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(max(versions))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new run folder and read back."""
     path = new_run_dir(df.sparkSession, label)

@@ -9,8 +9,9 @@ Late reports simply update their year's group.
 
 Each micro-batch receives the complete set of groups and turns it into the
 published table (lookups attached, codes sharing a name merged, exact means
-rounded), which it writes over the previous version. The write is
-idempotent, so replaying a batch after a failure is harmless.
+rounded), which it publishes as a new version. Readers (``read_published``)
+keep the previous version until the new one is complete, and replaying a batch
+after a failure is harmless.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def stream_annual_prices(spark: SparkSession, source: DataFrame, price_categorie
     def publish(groups: DataFrame, batch_id: int) -> None:
         table = marts.annual_prices_from_partials(
             marts.label_categories(groups, price_categories))
-        table.write.mode("overwrite").parquet(result_path)
+        storage.publish(table, result_path, batch_id)
 
     return _run(partials.writeStream.outputMode("complete"), checkpoint, publish, once)
 
@@ -90,7 +91,7 @@ def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: Data
         table = marts.label_industries(sums, industries).select(
             "industry_code", "industry", F.col("year").cast("int").alias("year"),
             mean_from_sums("units", "n", 0).alias("avg_wage"))
-        table.write.mode("overwrite").parquet(result_path)
+        storage.publish(table, result_path, batch_id)
 
     return _run(partials.writeStream.outputMode("complete"), checkpoint, publish, once)
 
@@ -106,7 +107,7 @@ def streaming_annual_prices_job(spark, data_dir):
                            schemas.FOOD_PRICES)
     stream_annual_prices(spark, source, inputs.price_categories, f"{run}/annual_prices",
                          f"{run}/checkpoint")
-    return spark.read.schema(ANNUAL_PRICES).parquet(f"{run}/annual_prices")
+    return storage.read_published(spark, f"{run}/annual_prices", ANNUAL_PRICES)
 
 
 def streaming_annual_wages_job(spark, data_dir):
@@ -116,4 +117,4 @@ def streaming_annual_wages_job(spark, data_dir):
     stream_annual_wages(spark, source, inputs.industry_branches, inputs.payroll_value_types,
                         inputs.payroll_calculations, f"{run}/annual_wages",
                         f"{run}/checkpoint")
-    return spark.read.schema(ANNUAL_WAGES).parquet(f"{run}/annual_wages")
+    return storage.read_published(spark, f"{run}/annual_wages", ANNUAL_WAGES)

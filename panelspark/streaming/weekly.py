@@ -8,9 +8,10 @@ after the end of its week (``date_to``). Two queries share the source:
 - on-time rows feed a streaming aggregation per (category, week) of exact
   unit sums. Each micro-batch publishes the current table and, once the
   arrival clock (the latest ``reported_at`` seen) has passed a week's bound,
-  appends that week to the ``emitted`` table exactly once. No on-time row
-  can arrive after that point, because on time means arriving before the
-  bound.
+  appends that week to the ``emitted`` table. Files may be read out of
+  arrival order; on-time rows that turn up after their week was emitted
+  append a corrected row for it, so the row with the most observations is
+  always the current one (``current_weeks``).
 
 The state holds one small row per category and week, so it grows with the
 calendar, not with the number of observations.
@@ -66,17 +67,15 @@ def stream_on_time_weekly(spark: SparkSession, source: DataFrame, out_dir: str,
     emitted_path = f"{out_dir}/emitted"
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        _weekly_table(snapshot).write.mode("overwrite").parquet(f"{out_dir}/weekly")
+        storage.publish(_weekly_table(snapshot), f"{out_dir}/weekly", batch_id)
         # The clock is one timestamp: the latest arrival seen so far.
         clock = snapshot.agg(F.max("last_arrival")).first()[0]
         if clock is None:
             return
-        closed = snapshot.filter(F.col("bound") < F.lit(clock))
+        closed = _weekly_table(snapshot.filter(F.col("bound") < F.lit(clock)))
         if storage.exists(spark, emitted_path):
-            done = spark.read.schema(WEEKLY).parquet(emitted_path)
-            closed = closed.join(done.select("category_code", "week_start"),
-                                 ["category_code", "week_start"], "left_anti")
-        _weekly_table(closed).write.mode("append").parquet(emitted_path)
+            closed = closed.subtract(spark.read.schema(WEEKLY).parquet(emitted_path))
+        closed.write.mode("append").parquet(emitted_path)
 
     agg_query = (groups.writeStream.outputMode("complete")
                  .option("checkpointLocation", f"{out_dir}/checkpoint-weekly")
@@ -91,9 +90,16 @@ def stream_on_time_weekly(spark: SparkSession, source: DataFrame, out_dir: str,
     return queries
 
 
+def current_weeks(emitted: DataFrame) -> DataFrame:
+    """The latest row of every emitted week."""
+    latest = F.max_by("mean_price", "observations").alias("mean_price")
+    return emitted.groupBy("category_code", "week_start").agg(
+        F.max("observations").alias("observations"), latest)
+
+
 def on_time_weekly_prices_job(spark, data_dir):
     run = storage.new_run_dir(spark, "weekly-on-time")
     source = stream_source(spark, table_stream_path(data_dir, "food_prices"),
                            schemas.FOOD_PRICES)
     stream_on_time_weekly(spark, source, run)
-    return spark.read.schema(WEEKLY).parquet(f"{run}/weekly")
+    return storage.read_published(spark, f"{run}/weekly", WEEKLY)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panel_fixture import rows
 from panelspark import schemas
 from panelspark.plans import marts
+from panelspark.sources import storage
 from panelspark.sources.tables import PanelInputs
 from panelspark.streaming import annual, weekly
 
@@ -29,19 +30,19 @@ def test_annual_prices_stream_survives_restart(spark, data_root, workdir):
     first.coalesce(1).write.parquet(f"{src}/part=1")
     source = annual.stream_source(spark, f"{src}/*", schemas.FOOD_PRICES)
     annual.stream_annual_prices(spark, source, inputs.price_categories, result, ckpt)
-    after_first = spark.read.parquet(result)
+    after_first = storage.read_published(spark, result, annual.ANNUAL_PRICES)
     assert rows(after_first) == rows(marts.annual_prices(first, inputs.price_categories))
 
     second.coalesce(1).write.parquet(f"{src}/part=2")
     source = annual.stream_source(spark, f"{src}/*", schemas.FOOD_PRICES)
     annual.stream_annual_prices(spark, source, inputs.price_categories, result, ckpt)
     expected = rows(marts.annual_prices(full, inputs.price_categories))
-    assert rows(spark.read.parquet(result)) == expected
+    assert rows(storage.read_published(spark, result, annual.ANNUAL_PRICES)) == expected
 
     # A restart with nothing new changes nothing.
     source = annual.stream_source(spark, f"{src}/*", schemas.FOOD_PRICES)
     annual.stream_annual_prices(spark, source, inputs.price_categories, result, ckpt)
-    assert rows(spark.read.parquet(result)) == expected
+    assert rows(storage.read_published(spark, result, annual.ANNUAL_PRICES)) == expected
 
 
 def test_annual_wages_stream_matches_batch(spark, data_root, workdir):
@@ -56,7 +57,7 @@ def test_annual_wages_stream_matches_batch(spark, data_root, workdir):
                                    i.payroll_calculations, result, ckpt)
     expected = marts.annual_wages(full, i.industry_branches, i.payroll_value_types,
                                   i.payroll_calculations)
-    assert rows(spark.read.parquet(result)) == rows(expected)
+    assert rows(storage.read_published(spark, result, annual.ANNUAL_WAGES)) == rows(expected)
 
 
 def test_on_time_weekly_prices_split_late_rows(spark, data_root, workdir):
@@ -71,7 +72,27 @@ def test_on_time_weekly_prices_split_late_rows(spark, data_root, workdir):
     assert late.count() == classified.filter(~F.col("on_time")).count()
     emitted = spark.read.parquet(f"{workdir}/out/emitted")
     assert emitted.count() == emitted.select("category_code", "week_start").distinct().count()
-    table = spark.read.parquet(f"{workdir}/out/weekly")
+    table = storage.read_published(spark, f"{workdir}/out/weekly", weekly.WEEKLY)
     on_time = classified.filter(F.col("on_time"))
     assert table.count() == on_time.select("category_code", "date_from").distinct().count()
     assert table.agg(F.sum("observations")).first()[0] == on_time.count()
+
+
+def test_weeks_emitted_early_are_corrected(spark, data_root, workdir):
+    """Both files span all years, so the first one closes weeks that the second adds to."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    full = spark.read.schema(schemas.FOOD_PRICES).parquet(f"{data_dir}/food_prices.parquet")
+    for k in (0, 1):
+        full.filter(F.col("id") % 2 == k).coalesce(1).write.parquet(f"{workdir}/mixed/part={k}")
+        source = annual.stream_source(spark, f"{workdir}/mixed/*", schemas.FOOD_PRICES)
+        weekly.stream_on_time_weekly(spark, source, f"{workdir}/out")
+    emitted = spark.read.schema(weekly.WEEKLY).parquet(f"{workdir}/out/emitted")
+    current = weekly.current_weeks(emitted)
+    final = storage.read_published(spark, f"{workdir}/out/weekly", weekly.WEEKLY)
+    assert emitted.count() > current.count() > 0
+    assert current.select(final.columns).subtract(final).count() == 0
+
+
+def test_published_table_without_versions_is_empty(spark, workdir):
+    none = storage.read_published(spark, f"{workdir}/nothing", weekly.WEEKLY)
+    assert none.count() == 0 and none.columns[0] == "category_code"
