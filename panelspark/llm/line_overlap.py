@@ -1,24 +1,22 @@
-"""Line-level deduplication by aligning pairs of overlapping documents.
+"""Line-level deduplication by the passages that documents share.
 
-Documents are reduced to one hash per line. Two documents overlap if they share
-a rare line; lines that many documents hold say little by themselves, so there
-a document is paired with the first holder of the line and its successor, or of
-the line alone if it is long enough to be deleted alone. Each pair is aligned
-with patience diff: lines that occur once on both sides are anchors, in their
-longest common order, and the alignment grows from them. Aligned runs of at
-least ``MIN_BLOCK_CHARS`` characters are deleted from the later document.
+A passage is a run of whole lines with at least ``MIN_BLOCK_CHARS`` characters.
+A document loses every passage that a document with a smaller id holds, wherever
+it stands in either of them and however often. To find them all without comparing
+documents, each document lists its shortest passages: from every line on, and up
+to every line. Any longer shared passage is made of shortest ones that are shared
+too, so the first holder of each shortest passage decides, at a cost that grows
+with the number of lines only.
 
 A line is deleted only because a document with a smaller id holds it, so the
-first holder always keeps it. Exact copies are found first and lose all their
-lines to the first of them. Lines compare without surrounding spaces; blank
-lines never pair documents. Null and empty texts stay as they are. Rows that
-share an id are cleaned each on their own and never against each other.
+first holder always keeps it. Lines compare without surrounding spaces; blank
+lines go with the passage around them and never make one. Null and empty texts
+stay as they are. Rows that share an id are cleaned each on their own and never
+against each other.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,111 +25,64 @@ from pyspark.sql import functions as F
 from panelspark.llm.rows import map_rows, read_table, stored
 
 MIN_BLOCK_CHARS = 100
-#: Up to so many documents with a line, every two of them are aligned.
-RARE_DOCUMENTS = 6
-
-Block = tuple[int, int, int]  # first line in a, first line in b, lines
-
-
-def anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
-    """Lines that occur once in both ranges, in their longest common order."""
-    count_a, count_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-    at_b = {line: j for j, line in enumerate(b[b0:b1], b0) if count_b[line] == 1}
-    pairs = [(i, at_b[line]) for i, line in enumerate(a[a0:a1], a0)
-             if count_a[line] == 1 and line in at_b]
-    tails: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(tails, j)
-        tails[at:at + 1] = [j]
-        ends[at:at + 1] = [k]
-        before.append(ends[at - 1] if at else -1)
-    out, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        out.append(pairs[k])
-        k = before[k]
-    return out[::-1]
-
-
-def patience_blocks(a: list[int], b: list[int]) -> Iterator[Block]:
-    """Runs of aligned equal lines."""
-    ranges = [(0, len(a), 0, len(b))]
-    while ranges:
-        a0, a1, b0, b1 = ranges.pop()
-        at = (a0, b0)
-        for i, j in anchors(a, b, a0, a1, b0, b1):
-            if i < at[0] or j < at[1]:
-                continue  # inside the run of an earlier anchor
-            first = 0
-            while i - first > at[0] and j - first > at[1] and a[i - first - 1] == b[j - first - 1]:
-                first += 1
-            n = 1
-            while i + n < a1 and j + n < b1 and a[i + n] == b[j + n]:
-                n += 1
-            yield i - first, j - first, first + n
-            if at[0] < i - first and at[1] < j - first and at != (a0, b0):
-                ranges.append((at[0], i - first, at[1], j - first))
-            at = (i + n, j + n)
-
-
-def overlaps(lines: DataFrame) -> DataFrame:
-    """Pairs of documents to align; ``a`` is the earlier one."""
-    held = lines.select("doc_id", "version", F.posexplode("lines").alias("i", "line"),
-                        "lines", "sizes")
-    held = held.select("doc_id", "version", F.col("line").alias("key"),
-                       F.get("lines", F.col("i") + 1).alias("next"),
-                       F.get("sizes", "i").alias("size")).filter("size > 0").distinct()
-    document = F.struct("doc_id", "version")
-    counts = held.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
-    shared = stored(held.join(counts, "key"), "shared-lines")
-
-    rare = shared.filter(F.col("holders") <= RARE_DOCUMENTS).select(
-        "key", document.alias("d")).distinct()
-    pairs = rare.select("key", F.col("d").alias("a")).join(
-        rare.select("key", F.col("d").alias("b")), "key").filter("a.doc_id < b.doc_id")
-
-    common = shared.filter(F.col("holders") > RARE_DOCUMENTS).select(
-        F.when(F.col("size") >= MIN_BLOCK_CHARS, F.xxhash64("key")).otherwise(
-            F.xxhash64("key", "next")).alias("key"), document.alias("b"))
-    first = common.groupBy("key").agg(F.min("b").alias("a"))
-    return pairs.select("a", "b").union(
-        common.join(first, "key").filter("a.doc_id < b.doc_id").select("a", "b")).distinct()
+#: Hashes of runs of lines are polynomials in BASE modulo the prime PRIME.
+PRIME = (1 << 61) - 1
+BASE = 0x1F3D5B79A2C4E681 % PRIME
+
+
+def shortest_passages(lines: list[int], sizes: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(hash, first line, line after the last) of the shortest passage from and up to each line."""
+    hashes, powers, chars = [0], [1], [0]
+    for line, size in zip(lines, sizes):
+        hashes.append((hashes[-1] * BASE + line) % PRIME)
+        powers.append(powers[-1] * BASE % PRIME)
+        chars.append(chars[-1] + size)
+    starts = 0  # lines from which a passage ends at or before ``stop``
+    for stop in range(1, len(chars)):
+        before = starts
+        while chars[stop] - chars[starts] >= MIN_BLOCK_CHARS:
+            starts += 1
+        for first in range(max(0, min(before, starts - 1)), starts):
+            yield (hashes[stop] - hashes[first] * powers[stop - first]) % PRIME, first, stop
+
+
+def covered(ranges: list[tuple[int, int]]) -> list[int]:
+    """Numbers of the lines in any of the ranges."""
+    out, at = [], 0
+    for first, stop in sorted(ranges):
+        out.extend(range(max(at, first), stop))
+        at = max(at, stop)
+    return out
 
 
 def deleted_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, version, cut): numbers of the lines to delete, for documents with any."""
-    text_lines = F.transform(F.split("text", "\n"), F.trim)
-    lines = stored(docs.filter("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.transform(text_lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(text_lines, F.length).alias("sizes")).distinct(), "document-lines")
-    total = F.aggregate("sizes", F.lit(0), lambda t, n: t + n)
-    texts = lines.groupBy(F.xxhash64("lines").alias("content")).agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    marked = lines.withColumn("content", F.xxhash64("lines")).join(texts, "content")
-    copies = marked.filter((F.col("doc_id") > F.col("first")) & (total >= MIN_BLOCK_CHARS)).select(
-        "doc_id", "version", F.sequence(F.lit(0), F.size("lines") - 1).alias("cut"))
-    firsts = stored(marked.filter("doc_id = first").drop("content", "first", "copies"),
-                    "first-documents")
 
     def start():
-        def align(doc_id, version, a, b, sizes):
-            cut = [j for _, first, n in patience_blocks(a, b)
-                   if sum(sizes[first:first + n]) >= MIN_BLOCK_CHARS
-                   for j in range(first, first + n)]
-            if cut:
-                yield doc_id, version, cut
-        return align
-
-    side = {s: firsts.select(F.struct("doc_id", "version").alias(s),
-                             F.col("lines").alias(f"lines_{s}"), F.col("sizes").alias(f"sizes_{s}"))
-            for s in "ab"}
-    both = overlaps(firsts).join(side["b"], "b").join(side["a"].drop("sizes_a"), "a")
-    aligned = map_rows(both.select("b.doc_id", "b.version", "lines_a", "lines_b", "sizes_b"), start,
-                       "doc_id long, version long, cut array<int>")
-    return stored(copies.union(aligned.groupBy("doc_id", "version").agg(
-        F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))), "deleted-lines")
+        def passages(doc_id, version, lines, sizes):
+            for key, first, stop in shortest_passages(lines, sizes):
+                yield key, doc_id, version, first, stop
+        return passages
+
+    def start_cut():
+        def cut(doc_id, version, firsts, stops):
+            yield doc_id, version, covered(list(zip(firsts, stops)))
+        return cut
+
+    text_lines = F.transform(F.split("text", "\n"), lambda x: F.trim(x))
+    lines = docs.filter(F.length("text") >= MIN_BLOCK_CHARS).select(
+        "doc_id", F.xxhash64("text").alias("version"),
+        F.transform(text_lines, lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform(text_lines, F.length).alias("sizes"))
+    passages = stored(map_rows(lines, start, "key long, doc_id long, version long, first int,"
+                                             " stop int"), "passages")
+    shared = stored(passages.groupBy("key").agg(
+        F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).filter(
+        "holder < last").select("key", "holder"), "shared-passages")
+    ranges = passages.join(shared, "key").filter("holder < doc_id").groupBy(
+        "doc_id", "version").agg(F.collect_list(F.struct("first", "stop")).alias("ranges"))
+    return stored(map_rows(ranges.select("doc_id", "version", "ranges.first", "ranges.stop"),
+                           start_cut, "doc_id long, version long, cut array<int>"), "deleted-lines")
 
 
 def remove_overlaps(docs: DataFrame) -> DataFrame:

@@ -88,11 +88,54 @@ def test_overlapping_lines_leave_the_later_document(docs, texts):
     assert got[9, 4].startswith("start ") and "\n" not in got[9, 4]
 
 
-def test_patience_blocks_align_only_equal_lines():
-    a, b = [1, 2, 3, 9, 4, 5, 9], [7, 1, 2, 3, 8, 9, 4, 5]
-    blocks = list(line_overlap.patience_blocks(a, b))
-    assert all(a[i:i + n] == b[j:j + n] for i, j, n in blocks)
-    assert sum(n for _, _, n in blocks) == 6
+def lines_left(spark, documents):
+    """Lines that stay in each document, ids by position; a line is given by its number."""
+    texts = [(i, "\n".join(lines)) for i, lines in enumerate(documents)]
+    rows = line_overlap.remove_overlaps(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    return {r.doc_id: r.text.split("\n") if r.text else [] for r in rows}
+
+
+def held_by_earlier(documents, i):
+    """Lines of document ``i`` in runs of 100 characters that an earlier document holds."""
+    b, gone = documents[i], set()
+    for a in documents[:i]:
+        for x in range(len(a)):
+            for y in range(len(b)):
+                n = 0
+                while x + n < len(a) and y + n < len(b) and a[x + n] == b[y + n]:
+                    n += 1
+                if sum(map(len, b[y:y + n])) >= 100:
+                    gone.update(range(y, y + n))
+    return gone
+
+
+def test_shared_passages_equal_brute_force(spark):
+    rng = random.Random(3)
+    lines = ["", "a" * 5, "b" * 30, "c" * 45, "d" * 60, "e" * 99, "f" * 100, "g" * 130]
+    documents = [[f"{i} starts"] + [rng.choice(lines) for _ in range(rng.randint(1, 14))] + ["end"]
+                 for i in range(60)]
+    left = lines_left(spark, documents)
+    for i, document in enumerate(documents):
+        gone = held_by_earlier(documents, i)
+        assert left[i] == [x for j, x in enumerate(document) if j not in gone]
+
+
+def test_common_passages_leave_all_later_documents(spark):
+    """The first holder has the notice twice, or only a part of a passage of short lines."""
+    notice, (x, y, z) = "notice " * 20, (c * 40 for c in "xyz")
+    documents = [[notice, "top", notice], [x, y, "one"], ["two", y, z]]
+    documents += [[f"{i} a", notice, f"{i} b", x, y, z, f"{i} c"] for i in range(20)]
+    left = lines_left(spark, documents)
+    assert left[0] == documents[0] and left[3] == ["0 a", "0 b", x, y, z, "0 c"]
+    assert all(left[i + 3] == [f"{i} a", f"{i} b", f"{i} c"] for i in range(1, 20))
+
+
+def test_only_equal_lines_leave(spark):
+    """Whole lines compare, without the spaces around them."""
+    a, b = ([str(n) * 40 for n in lines] for lines in ([1, 2, 3, 9, 4, 5, 9], [7, 1, 2, 3, 8, 9, 4, 5]))
+    spaced = [f" {line}  " for line in b]
+    assert lines_left(spark, [a, b, spaced]) == {0: a, 1: ["7" * 40, "8" * 40], 2: []}
 
 
 def test_empty_tables(no_docs):
