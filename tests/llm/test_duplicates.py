@@ -131,6 +131,13 @@ def test_common_passages_leave_all_later_documents(spark):
     assert all(left[i + 3] == [f"{i} a", f"{i} b", f"{i} c"] for i in range(1, 20))
 
 
+def test_passages_around_and_repeated_in_a_document_leave(spark):
+    """Equal passages before and after a shared line, and one quoted twice among new lines."""
+    p, x = "passage " * 15, "x" * 120
+    documents = [[p, "u1", x, "u2", p], [p, "v1", x, "v2", p], ["w1", p, "w2", p, "w3"]]
+    assert lines_left(spark, documents) == {0: documents[0], 1: ["v1", "v2"], 2: ["w1", "w2", "w3"]}
+
+
 def test_only_equal_lines_leave(spark):
     """Whole lines compare, without the spaces around them."""
     a, b = ([str(n) * 40 for n in lines] for lines in ([1, 2, 3, 9, 4, 5, 9], [7, 1, 2, 3, 8, 9, 4, 5]))
