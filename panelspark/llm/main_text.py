@@ -4,7 +4,9 @@ A page is cut into blocks at its block-level tags. The first pass decides what
 it can: blocks inside navigation, page headers, footers, sidebars, adverts,
 notices, forms and comments are boilerplate, as are blocks that are mostly
 links; long enough blocks with few links and the share of function words that
-running prose has are content. Short or undecided blocks wait for the second
+running prose has are content. Function words say nothing about text in another
+script than Latin, nor about a page where no block has enough of them because its
+language is not listed; there length and links decide. Short or undecided blocks wait for the second
 pass, where they take the label of the nearest decided neighbours: content if
 both agree on it or the nearer one does. Where a page marks its article, blocks
 inside it lean to content and blocks outside it are boilerplate, so neighbours
@@ -52,6 +54,10 @@ FURNITURE_LABELS = {
     "notice", "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "widget"}
 
+#: Letters of other scripts than Latin, and those that stand for a syllable or a word.
+OTHER_LETTER = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
+WIDE_LETTER = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
+
 #: Function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from in is it not of on or that the this to was were with "
@@ -64,6 +70,8 @@ STOP_WORDS = frozenset(
 MIN_STOP_WORD_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
 SHORT_CHARS = 70
+#: Latin letters that say as much as one wide letter.
+WIDE_LETTER_CHARS = 3
 
 
 @dataclass
@@ -127,21 +135,45 @@ def page_blocks(html: str) -> list[tuple[Block, str]]:
     return [(b, text) for b in blocks if (text := b.text())]
 
 
-def first_pass(block: Block, text: str, has_article: bool) -> bool | None:
-    """True for content, False for boilerplate, None if undecided."""
-    if block.furniture or has_article and not block.in_article:
-        return False
-    if block.link_chars > MAX_LINK_SHARE * len(text) and not block.in_article:
-        return False
+def long_enough(text: str) -> bool:
+    wide = 0 if text.isascii() else len(WIDE_LETTER.findall(text))
+    return len(text) + (WIDE_LETTER_CHARS - 1) * wide >= SHORT_CHARS
+
+
+def reads_as_prose(text: str) -> bool:
+    """By function words; text in another script than Latin always does."""
+    if not text.isascii() and 2 * len(OTHER_LETTER.findall(text)) > sum(map(str.isalpha, text)):
+        return True
     words = text.lower().split()
     share = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    return True if len(text) >= SHORT_CHARS and share >= MIN_STOP_WORD_SHARE else None
+    return share >= MIN_STOP_WORD_SHARE
+
+
+def first_pass(blocks: list[tuple[Block, str]], has_article: bool) -> list[bool | None]:
+    """For each block True for content, False for boilerplate, None if undecided."""
+    labels: list[bool | None] = []
+    unlisted = []  # long blocks without enough function words
+    for i, (block, text) in enumerate(blocks):
+        if (block.furniture or has_article and not block.in_article
+                or block.link_chars > MAX_LINK_SHARE * len(text) and not block.in_article):
+            labels.append(False)
+        elif not long_enough(text):
+            labels.append(None)
+        elif reads_as_prose(text):
+            labels.append(True)
+        else:
+            labels.append(None)
+            unlisted.append(i)
+    if True not in labels:
+        for i in unlisted:
+            labels[i] = True
+    return labels
 
 
 def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     has_article = any(b.in_article and not b.furniture for b, _ in blocks)
-    labels = [first_pass(b, text, has_article) for b, text in blocks]
+    labels = first_pass(blocks, has_article)
     decided = [i for i, label in enumerate(labels)
                if label or label is False and not has_article]
     kept, after = [], 0

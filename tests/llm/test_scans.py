@@ -60,3 +60,14 @@ def test_main_text_of_a_page_with_and_without_article():
     assert main_text.main_text(body % ("<article>", "</article>")) == expected
     assert main_text.main_text(body % ("", "")) == expected
     assert main_text.main_text(None) == main_text.main_text("<p") == ""
+
+
+def test_main_text_in_languages_without_listed_function_words():
+    articles = [
+        "Вчера в городе открылась новая библиотека, и жители пришли посмотреть на книги. " * 2,
+        "Wczoraj w mieście otwarto nową bibliotekę, którą odwiedziło wielu mieszkańców. " * 2,
+        "昨天城里新开了一家图书馆,许多居民前来参观,并借走了他们喜欢的书籍。"]
+    for article in articles:
+        page = (f"<nav><a href=x>A</a></nav><h1>B</h1><p>{article}</p><p>{article}</p>"
+                f"<footer>{article}</footer>")
+        assert main_text.main_text(page) == " ".join(f"B {article} {article}".split())
