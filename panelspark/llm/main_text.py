@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,22 @@ FURNITURE_LABELS = {
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
     "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsor",
-    "sponsored", "subscribe", "widget"}
+    "sponsored", "subscribe", "widget", "widgets"}
+#: Words that may stand before and after them in a name: ``site-footer``, ``related-posts``.
+#: Any other word makes the name one of something else: ``has-sidebar``, ``comments-open``.
+LABEL_BEFORE = {
+    "article", "block", "blog", "bottom", "desktop", "entry", "fixed", "global", "js", "left",
+    "main", "mobile", "page", "post", "primary", "right", "secondary", "section", "site", "sticky",
+    "sub", "top", "user", "wp"}
+LABEL_AFTER = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container",
+    "content", "form", "group", "icons", "inner", "item", "items", "left", "links", "list", "main",
+    "media", "posts", "primary", "right", "secondary", "section", "slot", "stories", "text",
+    "thread", "title", "top", "unit", "wrap", "wrapper"}
+FURNITURE_NAME = re.compile("(?:(?:{0}|[a-z])-)*(?:{1})(?:-(?:{1}|{2}|[a-z]))*".format(
+    *("|".join(sorted(words)) for words in (LABEL_BEFORE, FURNITURE_LABELS, LABEL_AFTER))))
+#: Elements that hold the article; names on them tell what else the page has.
+UNLABELLED = {"html", "body", "main", "article"}
 
 #: Letters of other scripts than Latin, and those that stand for a syllable or a word.
 OTHER_LETTER = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
@@ -74,6 +90,13 @@ SHORT_CHARS = 70
 WIDE_LETTER_CHARS = 3
 
 
+@lru_cache(maxsize=4096)
+def names_furniture(label: str) -> bool:
+    """Whether any name in a class, id or role is one of page furniture."""
+    return any(FURNITURE_NAME.fullmatch("-".join(LABEL_PART.findall(name)))
+               for name in label.lower().split())
+
+
 @dataclass
 class Block:
     in_article: bool
@@ -119,10 +142,10 @@ def page_blocks(html: str) -> list[tuple[Block, str]]:
             if opened is not None:
                 del open_tags[opened:]
         elif name not in VOID:
-            labels = {w for m in LABEL.finditer(attributes)
-                      for w in LABEL_PART.findall((m[1] or m[2] or m[3] or "").lower())}
+            labelled = name not in UNLABELLED and any(
+                names_furniture(m[1] or m[2] or m[3] or "") for m in LABEL.finditer(attributes))
             inside = any(kind == "article" for _, kind in open_tags)
-            if (name in FURNITURE or name == "header" and not inside or labels & FURNITURE_LABELS
+            if (name in FURNITURE or name == "header" and not inside or labelled
                     or attributes and HIDDEN.search(attributes)):
                 kind = "furniture"
             else:

@@ -71,3 +71,15 @@ def test_main_text_in_languages_without_listed_function_words():
         page = (f"<nav><a href=x>A</a></nav><h1>B</h1><p>{article}</p><p>{article}</p>"
                 f"<footer>{article}</footer>")
         assert main_text.main_text(page) == " ".join(f"B {article} {article}".split())
+
+
+def test_main_text_inside_wrappers_named_after_other_parts():
+    prose = "It is the story of a town that was built by the sea and of the people in it. " * 2
+    expected = " ".join(prose.split())
+    for before, after in [("<body class='has-sidebar'>", "</body>"), ("<body class=sidebar>", "</body>"),
+                          ("<div id='content' class='with-sidebar'>", "</div>"),
+                          ("<article class='post comments-open'>", "</article>")]:
+        page = f"{before}<p>{prose}</p>{after}"
+        assert main_text.main_text(page) == expected
+    for name in ("site-footer", "sidebar", "widget-area left", "related-posts", "c-nav__inner"):
+        assert main_text.main_text(f"<p>{prose}</p><div class='{name}'>{prose}</div>") == expected
