@@ -5,7 +5,9 @@ hexadecimal strings. The lexer reads the assignment syntax of source and
 configuration files (``name = "x"``, ``name: x``, ``"name" => 'x'``) as
 name-literal pairs, follows constants that are assigned on (``a = "x"`` and
 later ``db_password = a``), and scores each literal by how sensitive the name
-that receives it is and by whether the literal looks like a value at all. It
+that receives it is and by whether the literal looks like a value at all. In a
+declaration with a type (``name: str = "x"``, ``var name string = "x"``) the
+declared name receives the literal. It
 only adds findings; what the patterns found stays.
 
 Offsets are code points of the whole text, the end exclusive. A null or empty
@@ -32,6 +34,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])[:=](?![=:/])")
 NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,79})["'\]]{0,2}[ \t]{0,8}$""", re.ASCII)
+#: A declared name and its type, up to the operator.
+TYPED = re.compile(
+    r"""([A-Za-z_$][\w$.-]{0,79})["']?[ \t]*[?!]?:[ \t]*"""
+    r"""[&*]?["']?(?:\w+[ \t]+)?[A-Za-z_][\w.]*(?:[<\[][^=\n]*[>\]])?[?!"']?"""
+    r"""(?:[ \t]*\|[ \t]*[\w.]+)*$"""
+    r"""|\b(?:var|let|const|val|declare)[ \t]+@?([A-Za-z_$][\w$]{0,79})[ \t]+[*\w.\[\]]+(?:\(\w+\))?$"""
+    r"""|([A-Za-z_$][\w$]{0,79})[ \t]+(?i:str|string|bytes?|n?(?:var)?char2?|text)(?:\(\w+\))?$""",
+    re.ASCII)
+TYPES = {"str", "string", "byte", "bytes", "char", "varchar", "varchar2", "nvarchar", "text"}
+TYPED_CHARS = 200
 VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]]+))""")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -66,22 +78,37 @@ def literal_score(literal: str, quoted: bool) -> int:
     return 1 if mixed else 0 if quoted and " " not in literal else -9
 
 
+def receivers(text: str, operator: re.Match) -> list[str]:
+    """Names that the value after the operator may be assigned to."""
+    end = operator.start()
+    while end and text[end - 1] in " \t":
+        end -= 1
+    near = NAME.search(text, max(0, end - 96), end)
+    names = [near[1]] if near else []
+    if "=" in operator[0]:
+        line = max(text.rfind("\n", max(0, end - TYPED_CHARS), end) + 1, end - TYPED_CHARS)
+        typed = TYPED.search(text, line, end)
+        if typed:
+            names = [n for n in names if n.lower() not in TYPES] + [typed[typed.lastindex]]
+    return names
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, str]]:
     """Literals that reach a sensitive name, directly or through constants."""
     constants: dict[str, tuple[int, int, bool]] = {}
     found = []
     for op in OPERATOR.finditer(text):
-        name = NAME.search(text, max(0, op.start() - 96), op.start())
+        names = receivers(text, op)
         value = VALUE.match(text, op.end())
-        if not name or not value:
+        if not names or not value:
             continue
         group = value.lastindex
         start, end = value.span(group)
         quoted = group != 3
         if not quoted and text[start:end] in constants:
             start, end, quoted = constants[text[start:end]]
-        constants[name[1]] = (start, end, quoted)
-        sensitive = name_score(name[1])
+        constants.update(dict.fromkeys(names, (start, end, quoted)))
+        sensitive = max(map(name_score, names))
         if sensitive and sensitive + literal_score(text[start:end], quoted) >= MIN_SCORE:
             found.append((start, end, "literal"))
     return found

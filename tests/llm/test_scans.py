@@ -29,6 +29,19 @@ def test_secret_patterns_and_constants():
         (0, 20, "access"), (21, 45, "hex")]
 
 
+def test_secrets_in_aligned_settings_and_typed_declarations():
+    """The credentials are made up for the test."""
+    for before in ("private_key" + " " * 10 + "= ", "private_key" + " " * 200 + ": ",
+                   "client_secret: str = ", "client_secret: Optional[str] = ",
+                   "let clientSecret: string | null = ", "const API_SECRET: &'static str = ",
+                   "var apiSecret string = ", "const string apiSecret = ", "String apiSecret = ",
+                   "declare @db_password varchar(20) = ", "x: int = 1; client_secret: str = "):
+        text = f'a = 1\n{before}"Zx81kq02Lm"\n'
+        assert "Zx81kq02Lm" in {text[a:b] for a, b, _ in secrets.assigned_literals(text)}, before
+    text = 'key: str = "Zx81kq02Lm"\ntitle: str = "Zx81kq02Ln"\ndb_password = key'
+    assert {text[a:b] for a, b, _ in secrets.assigned_literals(text)} == {"Zx81kq02Lm"}
+
+
 def test_quality_measures_and_verdict(spark, no_docs):
     p = quality.Profile("a b c d a b c\nx\nx\n\n")
     assert (len(p.words), p.word_chars, p.duplicate_lines, p.repeated_words) == (9, 9, 1, 6)
