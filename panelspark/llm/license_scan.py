@@ -1,12 +1,14 @@
 """License notices in text: winnowed fingerprints, then banded alignment.
 
-Templates are short public notices. Runs of three words are hashed, and of every
+Templates are whole short licenses, the standard notices of longer ones and the
+titles of their texts. Runs of three words are hashed, and of every
 three neighbouring hashes the smallest is a fingerprint (winnowing), so any
 stretch of five equal words shares one with its template. An inverted index from
 fingerprint to template positions gives candidates with the diagonal on which
 they lie; there the template is aligned with the text in a narrow band, which
 allows inserted, missing and changed words, and reported with the share of its
-words that matched and the span they cover.
+words that matched and the span they cover. Versions and words such as "Lesser"
+must match exactly, as they tell a license from its siblings.
 
 Offsets are characters of the whole text, the end exclusive. A null or empty text
 has no findings; of findings that overlap, the fullest stays.
@@ -29,36 +31,150 @@ MIN_COVERAGE = 0.8
 
 WORD = re.compile(r"[a-z0-9]+")
 
-#: Wording of public license notices, by SPDX identifier.
+#: Words that tell a license from its siblings. With the version numbers they must be the same,
+#: in the same order, in a template and in the text it matches.
+TELLING = {"lesser", "library", "affero", "nc", "sa", "nd", "noncommercial", "sharealike",
+           "noderivatives", "noderivs", "endorse", "advertising"}
+BEFORE_VERSION = TELLING | {"version", "v", "by", "cc0", "attribution", "license"}
+
+AS_IS = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+         "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+         "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+         "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+         "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+         "DEALINGS IN THE SOFTWARE. ")
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software and associated documentation files (the \"Software\"), to deal in the "
+    "Software without restriction, including without limitation the rights to use, copy, "
+    "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+MIT_PERSONS = ", and to permit persons to whom the Software is furnished to do so"
+BSD_GRANT = ("Redistribution and use in source and binary forms, with or without "
+             "modification, are permitted provided that the following conditions are met")
+BSD_CLAUSES = (
+    ": Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. ")
+BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the organization. ")
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission. ")
+BSD_AS_IS = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS "
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND "
+    "ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF "
+    "THE POSSIBILITY OF SUCH DAMAGE.")
+ISC_GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with "
+             "or without fee is hereby granted")
+ISC_NOTICE = (", provided that the above copyright notice and this permission notice appear in all "
+              "copies. ")
+ISC_AS_IS = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS "
+    "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE "
+    "AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES "
+    "WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+    "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+    "PERFORMANCE OF THIS SOFTWARE.")
+
+#: GNU licenses: SPDX identifier, name, version, and the date in the title of the license text.
+GNU = [("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"),
+       ("LGPL-2.0", "Library General", "2", "June 1991"),
+       ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+       ("AGPL-3.0", "Affero General", "3", "19 November 2007")]
+GNU_WORDING = [
+    "licensed under the GNU {} Public License, version {}",
+    "is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at "
+    "your option) any later version",
+    "GNU {} Public License Version {}, {} Copyright (C) Free Software Foundation, Inc."]
+
+#: Wording of public licenses and notices, by SPDX identifier. Wording that siblings share
+#: stands for either of them where nothing longer matches.
 TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files (the \"Software\"), to deal in the "
-            "Software without restriction, including without limitation the rights to use, copy, "
-            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("MIT", MIT_GRANT),
+    ("MIT", MIT_GRANT + MIT_PERSONS + ", subject to the following conditions: The above copyright "
+            "notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software. " + AS_IS),
+    ("MIT-0", MIT_GRANT + MIT_PERSONS + ". " + AS_IS),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
+                   "this file except in compliance with the License. You may obtain a copy of the "
+                   "License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+                   "applicable law or agreed to in writing, software distributed under the License "
+                   "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+                   "KIND, either express or implied. See the License for the specific language "
+                   "governing permissions and limitations under the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS "
+                   "AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    *((spdx, GNU_WORDING[0].format(name, version)) for spdx, name, version, _ in GNU),
+    *((spdx, GNU_WORDING[1].format(name, version)) for spdx, name, version, _ in GNU),
+    *((spdx, GNU_WORDING[2].format(name, version, date)) for spdx, name, version, date in GNU),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
-            "or without fee is hereby granted"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each "
+                "individual or legal entity that creates, contributes to the creation of, or owns "
+                "Covered Software."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
+    ("BSD-2-Clause OR BSD-3-Clause", BSD_GRANT),
+    ("BSD-2-Clause", BSD_GRANT + BSD_CLAUSES + BSD_AS_IS),
+    ("BSD-3-Clause", BSD_GRANT + BSD_CLAUSES + BSD_NAMES + BSD_AS_IS),
+    ("BSD-4-Clause", BSD_GRANT + BSD_CLAUSES + BSD_ADVERTISING + BSD_NAMES + BSD_AS_IS),
+    ("0BSD OR ISC", ISC_GRANT),
+    ("0BSD", ISC_GRANT + ". " + ISC_AS_IS),
+    ("ISC", ISC_GRANT + ISC_NOTICE),
+    ("ISC", ISC_GRANT + ISC_NOTICE + ISC_AS_IS),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event "
+             "will the authors be held liable for any damages arising from the use of this software. "
+             "Permission is granted to anyone to use this software for any purpose, including "
+             "commercial applications, and to alter it and redistribute it freely, subject to the "
+             "following restrictions: 1. The origin of this software must not be misrepresented; you "
+             "must not claim that you wrote the original software. If you use this software in a "
+             "product, an acknowledgment in the product documentation would be appreciated but is not "
+             "required. 2. Altered source versions must be plainly marked as such, and must not be "
+             "misrepresented as being the original software. 3. This notice may not be removed or "
+             "altered from any source distribution."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining "
+                "a copy of the software and accompanying documentation covered by this license (the "
+                "\"Software\") to use, reproduce, display, distribute, execute, and transmit the "
+                "Software, and to prepare derivative works of the Software"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                     "License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                     "License"),
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0"),
 ]
 
 
+def telling(words: list[str]) -> list[str]:
+    """Telling words and version numbers, these without a final zero."""
+    out, version = [], False
+    for i, word in enumerate(words):
+        version = word.lstrip("v").isdigit() and (
+            version or word[0] == "v" or i > 0 and words[i - 1] in BEFORE_VERSION)
+        if word in TELLING or version and word != "0":
+            out.append(word.lstrip("v") if version else word)
+    return out
+
+
 def winnow(words: list[str], first: int, last: int) -> set[tuple[int, int]]:
     """(fingerprint, word number) of the words from ``first`` up to ``last``."""
     grams = [(zlib.crc32(" ".join(words[i:i + GRAM_WORDS]).encode()), i)
@@ -72,6 +188,7 @@ class Scanner:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.templates = [(name, WORD.findall(text.lower())) for name, text in templates]
+        self.telling = [telling(words) for _, words in self.templates]
         self.vocabulary = {w for _, words in self.templates for w in words}
         self.index = defaultdict(list)
         for t, (_, words) in enumerate(self.templates):
@@ -115,7 +232,8 @@ class Scanner:
         for t, start in self.candidates(words):
             name, template = self.templates[t]
             n, first, last = self.align(words, template, start)
-            if n >= MIN_COVERAGE * len(template):
+            if (n >= MIN_COVERAGE * len(template)
+                    and telling(words[first:last + 1]) == self.telling[t]):
                 found[name, first, last] = max(found.get((name, first, last), 0), n / len(template))
         kept: list[tuple[str, int, int]] = []
         for name, first, last in sorted(found, key=lambda f: ((f[1] - f[2] - 1) * found[f], f)):

@@ -64,6 +64,24 @@ def test_licenses_with_changed_words():
     assert scan("") == [] and scan("a license to thrill") == []
 
 
+def test_licenses_are_told_from_their_siblings():
+    scan = license_scan.Scanner(license_scan.TEMPLATES).scan
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms "
+              "of the GNU {} Public License as published by the Free Software Foundation; either "
+              "version {} of the License, or (at your option) any later version.")
+    for name, version, expected in [
+            ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "3", "LGPL-3.0"),
+            ("Lesser General", "2.1", "LGPL-2.1"), ("Affero General", "3", "AGPL-3.0")]:
+        assert [f["license"] for f in scan(header.format(name, version))] == [expected]
+    for expected, text in license_scan.TEMPLATES:
+        (found,) = scan("Copyright (c) 2020 A. Person. " + text)
+        assert (found["license"], found["coverage"]) == (expected, 1.0)
+    two = next(text for name, text in license_scan.TEMPLATES if name == "BSD-2-Clause")
+    numbered = two.replace(": Redis", ": 1. Redis").replace(". Redis", ". 2. Redis")
+    assert [f["license"] for f in scan(numbered)] == ["BSD-2-Clause"]
+    assert [f["license"] for f in scan("Licensed under CC BY-ND 4.0")] == []
+
+
 def test_main_text_of_a_page_with_and_without_article():
     prose = "It is the story of a town that was built by the sea and of the people in it. " * 2
     body = (f"<nav><a href=x>Home</a></nav><div class='cookie-notice'>{prose}</div>"
