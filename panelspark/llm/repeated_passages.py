@@ -46,7 +46,7 @@ KEY = ["id", "version"]
 #: id and version, at these word numbers. Without ``asked`` the answer is yes already.
 PART = ("bin int, once array<{0}>, often array<{0}>, id array<long>, version array<long>,"
         " asks array<int>, at array<int>, asked array<{0}>")
-ANSWER = "id long, version long, at array<int>"
+ANSWER = "id long, version long, at int"
 
 
 class Slice:
@@ -123,30 +123,26 @@ def answers(part_rows: DataFrame, repeated: bool) -> DataFrame:
     arrow = to_arrow_schema(fields)
 
     def answer(table: pa.Table) -> pa.Table:
-        def values(name, rows=table):
+        def values(rows, name):
             return rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
-        asked = values("asked")
-        all_once = np.sort(np.concatenate([values("once"), asked]))
-        several = np.union1d(all_once[1:][all_once[1:] == all_once[:-1]], values("often"))
-        open_parts = table.filter(table["asked"].is_valid())
-        found = np.isin(asked, several) == repeated
-        ids, versions, at = [], [], []
-        for rows, chosen in ((open_parts, found), (table.filter(table["asked"].is_null()), None)):
-            asks = values("asks", rows)
-            places = values("at", rows)
-            owner = np.repeat(np.arange(len(asks)), asks)
-            if chosen is not None:
-                owner, places = owner[chosen], places[chosen]
-            holders, counts = np.unique(owner, return_counts=True)
-            ids.append(values("id", rows)[holders])
-            versions.append(values("version", rows)[holders])
-            at += np.split(places, np.cumsum(counts)[:-1]) if len(counts) else []
-        return pa.table([pa.array(np.concatenate(ids)), pa.array(np.concatenate(versions)),
-                         pa.array(at, pa.list_(pa.int32()))], schema=arrow)
+        def places(rows):
+            """Id, version and word number of every question."""
+            asks = values(rows, "asks")
+            return [np.repeat(values(rows, key), asks) for key in KEY] + [values(rows, "at")]
+
+        asked = values(table, "asked")
+        once = np.sort(np.concatenate([values(table, "once"), asked]))
+        several = np.union1d(once[1:][once[1:] == once[:-1]], values(table, "often"))
+        chosen = np.isin(asked, several) == repeated
+        questions = places(table.filter(table["asked"].is_valid()))
+        answered = places(table.filter(table["asked"].is_null()))
+        return pa.Table.from_arrays([pa.array(np.concatenate([known, found[chosen]]), f.type)
+                                     for known, found, f in zip(answered, questions, arrow)],
+                                    schema=arrow)
 
     found = part_rows.groupBy("bin").applyInArrow(answer, fields)
-    return found.groupBy(*KEY).agg(F.flatten(F.collect_list("at")).alias("at"))
+    return found.groupBy(*KEY).agg(F.collect_list("at").alias("at"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
