@@ -55,16 +55,30 @@ def publish(df: DataFrame, path: str, version: int) -> None:
         df.write.mode("overwrite").parquet(target)
 
 
-def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest complete version of a published table; no rows if there is none yet."""
+def read_published(spark: SparkSession, path: str, schema: str,
+                   before: int | None = None) -> DataFrame:
+    """The newest complete version of a published table; no rows if there is none yet.
+
+    With ``before``, the newest one below that number: what a step that publishes
+    version ``before`` may build on, however often it is repeated.
+    """
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
     files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
     versions = [f.getPath().getParent().toString() for f in files or []]
+    if before is not None:
+        versions = [v for v in versions if int(v.rsplit("-", 1)[1]) < before]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(max(versions))
 
 
+def read_all_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all versions together, for tables whose versions add to each other."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version-*")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new run folder and read back."""
     path = new_run_dir(df.sparkSession, label)

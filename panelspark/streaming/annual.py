@@ -42,7 +42,7 @@ def table_stream_path(data_dir: str, name: str) -> str:
     return table_path(data_dir, name) + "*"
 
 
-def _run(query_writer, checkpoint: str, batch_fn, once: bool = True):
+def run_stream(query_writer, checkpoint: str, batch_fn, once: bool = True):
     writer = (query_writer.option("checkpointLocation", checkpoint).foreachBatch(batch_fn))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -65,7 +65,7 @@ def stream_annual_prices(spark: SparkSession, source: DataFrame, price_categorie
             marts.label_categories(groups, price_categories))
         storage.publish(table, result_path, batch_id)
 
-    return _run(partials.writeStream.outputMode("complete"), checkpoint, publish, once)
+    return run_stream(partials.writeStream.outputMode("complete"), checkpoint, publish, once)
 
 
 def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: DataFrame,
@@ -93,7 +93,7 @@ def stream_annual_wages(spark: SparkSession, source: DataFrame, industries: Data
             mean_from_sums("units", "n", 0).alias("avg_wage"))
         storage.publish(table, result_path, batch_id)
 
-    return _run(partials.writeStream.outputMode("complete"), checkpoint, publish, once)
+    return run_stream(partials.writeStream.outputMode("complete"), checkpoint, publish, once)
 
 
 ANNUAL_PRICES = "year INT, item STRING, avg_price DOUBLE, quantity DOUBLE, unit STRING"
