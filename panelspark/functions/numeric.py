@@ -6,7 +6,8 @@ Exact means matter because a mean of doubles depends on the order in which
 partitions are summed; a last-bit difference can flip a rounding tie and
 then every growth rate built on it. Values are therefore summed as exact
 decimals, divided once by the count and rounded half to even. Values that are
-no numbers (NaN, infinities) are left out of sums and counts, like nulls.
+no numbers (NaN, infinities) are left out of sums and counts, like nulls;
+numbers of 1e15 and more raise an error.
 """
 
 from __future__ import annotations
@@ -41,8 +42,14 @@ _TOTAL = f"DECIMAL(38,{DECIMALS})"
 
 
 def number(value: str) -> str:
-    """SQL for a double as an exact decimal; null for NaN, infinities and null."""
-    return f"TRY_CAST({value} AS {_VALUE})"
+    """SQL for a double as an exact decimal; null for NaN, infinities and null.
+
+    A number with more than 15 digits before the point raises an error: leaving it
+    out would make a mean wrong without a trace.
+    """
+    return (f"CASE WHEN abs({value}) < 1e15D THEN TRY_CAST({value} AS {_VALUE}) "
+            f"WHEN abs({value}) < DOUBLE('Infinity') THEN CAST(raise_error(concat("
+            f"'Too large for an exact mean: ', CAST({value} AS STRING))) AS {_VALUE}) END")
 
 
 def exact_sum(value: str) -> Column:

@@ -109,3 +109,23 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
               .otherwise(F.lit(0.5) * F.col("_low") + F.lit(0.5) * F.col("_high")))
     counted = [F.col("_n").alias(count)] if count else []
     return picked.select(*keys, *counted, median.alias(name))
+
+
+def value_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                    fractions: Sequence[float]) -> DataFrame:
+    """Keys, ``fraction``, ``n`` and ``quantile``: the value at rank fraction * n, rounded up.
+
+    Rows are counted per distinct value first, combined map-side, so what is sorted
+    grows with the distinct values of a group (such as prices in whole cents), not with
+    its rows. Nulls are ignored.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("quantile")).agg(
+        F.count("*").alias("_c"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_c").over(group.orderBy("quantile").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select("*", F.sum("_c").over(group).alias("n"), upto.alias("_upto"))
+    wanted = ranked.withColumn("fraction", F.explode(F.array(*map(F.lit, fractions))))
+    rank = F.greatest(F.ceil(F.round(F.col("fraction") * F.col("n"), 6)), F.lit(1))
+    return wanted.filter((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank)).select(
+        *keys, "fraction", "n", "quantile")

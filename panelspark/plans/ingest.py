@@ -23,9 +23,9 @@ from panelspark.sources.tables import PanelInputs
 
 # Reports arriving more than this many days after their period count as late.
 MAX_DELAY_DAYS = 365
-# Report ids are spread over this many buckets in the current-state table;
-# an upsert rewrites only the buckets its batch touches.
-STATE_BUCKETS = 64
+# Report ids are spread over buckets of about this many rows in the current-state
+# table; an upsert rewrites only the buckets its batch touches.
+ROWS_PER_BUCKET = 1_000_000
 # Arrival time that splits the reports into the two batches of a refresh.
 SPLIT_AT = datetime(2015, 1, 1)
 
@@ -99,26 +99,50 @@ def clean_reports(inputs: PanelInputs) -> PanelInputs:
 # ---------------------------------------------------------------------------
 # Current state keyed by report id
 
+def bucket_number(rows: int, rows_per_bucket: int) -> int:
+    """The smallest power of two that keeps buckets within ``rows_per_bucket`` on average."""
+    return 1 << max(0, -(-rows // rows_per_bucket) - 1).bit_length()
+
+
 def bucketed_merge(spark: SparkSession, batch: DataFrame, path: str, key: str = "id",
-                   order: str = "reported_at", buckets: int = STATE_BUCKETS) -> DataFrame:
+                   order: str = "reported_at",
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, bool]:
     """The latest row per key of the batch and of the stored buckets it touches.
 
-    The stored table is partitioned by ``_bucket``, a hash bucket of the key.
-    The numbers of the buckets the batch touches (at most ``buckets``) are
-    collected and filter the stored table by its partition column, so other
-    buckets are never read.
+    The stored table is partitioned by its number of buckets and by ``_bucket``, a hash
+    bucket of the key. The number follows the size of the table: when the buckets have
+    outgrown twice their size, the whole table is merged into more of them. Otherwise
+    the numbers of the buckets that the batch touches filter the stored table by its
+    partition column, so other buckets are never read. Also returns whether the result
+    replaces the whole table.
     """
-    bucketed = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    combined = bucketed
-    if storage.exists(spark, path):
-        touched = [r[0] for r in bucketed.select("_bucket").distinct().collect()]
-        current = spark.read.schema(bucketed.schema).parquet(path)
-        combined = current.filter(F.col("_bucket").isin(touched)).unionByName(bucketed)
-    return quality.latest_revision(combined, key, order)
+    current = spark.read.schema(f"{ddl(batch)}, _buckets INT, _bucket INT").parquet(
+        path) if storage.exists(spark, path) else None
+    first = current.select("_buckets").first() if current is not None else None
+    stored = current.count() if first else 0
+    needed = bucket_number(stored + batch.count(), rows_per_bucket)
+    whole = first is None or needed > 2 * first[0]
+    buckets = F.lit(needed if whole else first[0])
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.select(*batch.columns, buckets.alias("_buckets"),
+                         F.pmod(F.xxhash64(key), buckets).cast("int").alias("_bucket"))
+
+    combined = placed(batch)
+    if first and whole:
+        combined = combined.union(placed(current))
+    elif first:
+        touched = [r[0] for r in combined.select("_bucket").distinct().collect()]
+        combined = combined.union(current.filter(F.col("_bucket").isin(touched)))
+    return quality.latest_revision(combined, key, order), whole
+
+
+def ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "id",
-                  order: str = "reported_at", buckets: int = STATE_BUCKETS) -> None:
+                  order: str = "reported_at", rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Merge ``batch`` into the current-state table at ``path``: latest row per key wins.
 
     Only buckets that the batch touches are read, merged and rewritten
@@ -129,10 +153,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "
     each write task holds a contiguous slice of one or two buckets and writes
     one or two files, instead of one file per bucket from every task.
     """
-    merged = (bucketed_merge(spark, batch, path, key, order, buckets)
-              .repartitionByRange("_bucket", key).checkpoint())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+    merged, whole = bucketed_merge(spark, batch, path, key, order, rows_per_bucket)
+    merged = merged.repartitionByRange("_bucket", key).checkpoint()
+    (merged.write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy("_buckets", "_bucket").parquet(path))
 
 
 def read_state(spark: SparkSession, path: str, schema) -> DataFrame:

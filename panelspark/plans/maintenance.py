@@ -159,6 +159,11 @@ def mart_from_state(wages: DataFrame, prices: DataFrame, inputs: PanelInputs) ->
                            schemas.MART)
 
 
+def _years(spark: SparkSession, sums: str) -> list[int]:
+    rows = spark.read.schema(SUMS).parquet(sums).select("year").distinct().collect()
+    return [r.year for r in rows if r.year is not None]
+
+
 def refresh_mart(spark: SparkSession, inputs: PanelInputs, batch: PanelInputs, batch_id: str,
                  state_dir: str, mart_path: str, params: PanelParams = DEFAULT) -> None:
     """Add one batch of new reports to the stored mart.
@@ -166,8 +171,9 @@ def refresh_mart(spark: SparkSession, inputs: PanelInputs, batch: PanelInputs, b
     The exact sums and counts of each batch are stored as one table in a folder
     named by ``batch_id``, and the groups' totals are the sums over all batches.
     Running a batch again, after a stop at any point or by mistake, replaces its
-    own folder and so never counts it twice. Only the years the batch touches are
-    recomputed. The batch is read once; its sums hold one row per group.
+    own folder and so never counts it twice. Only the years that the batch touches, or
+    touched before it was corrected, are recomputed. The batch is read once; its sums
+    hold one row per group.
     """
     w = wage_state(batch, params).select(F.lit("wage").alias("measure"),
                                          F.col("industry_code").alias("code"), "year", "units", "n")
@@ -175,9 +181,11 @@ def refresh_mart(spark: SparkSession, inputs: PanelInputs, batch: PanelInputs, b
                                   F.col("category_code").cast("string").alias("code"),
                                   "year", "units", "n")
     own = f"{state_dir}/batch={batch_id}"
-    w.unionByName(p).write.mode("overwrite").parquet(own)
-    years = [r.year for r in spark.read.schema(SUMS).parquet(own).select("year").distinct().collect()
-             if r.year is not None]
+    # Years of the replaced version stay noted, so that a stopped run still mends them.
+    before = _years(spark, own) if storage.exists(spark, own) else []
+    noted = spark.createDataFrame([("year", None, y, None, None) for y in before], SUMS)
+    w.unionByName(p).unionByName(noted).write.mode("overwrite").parquet(own)
+    years = _years(spark, own)
     totals = (spark.read.schema(f"{SUMS}, batch STRING").parquet(state_dir)
               .filter(F.col("year").isin(years)).groupBy("measure", "code", "year")
               .agg(F.sum("units").cast("decimal(38,12)").alias("units"), F.sum("n").alias("n")))

@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 from panelspark.functions import exact_mean, exact_sum, mean_from_sums, number_count
 from panelspark.functions import round_half_even, safe_ratio
 from panelspark.operators import panel
-from panelspark.operators.median import exact_median
+from panelspark.operators.median import exact_median, value_quantiles
 from panelspark.plans import marts
 from panelspark.plans.params import DEFAULT, PanelParams
 from panelspark.sources.tables import PanelInputs
 
-# The sketch's rank error is at most n / accuracy: 0.5 % of n, half the
-# 1 % the quantile reports allow. A finer sketch costs time and memory.
-QUANTILE_ACCURACY = 200
-
 
 def payroll_labelled(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,
                      calculations: DataFrame) -> DataFrame:
@@ -131,13 +127,12 @@ def median_wage_exact(payroll: DataFrame, industries: DataFrame, value_types: Da
 
 
 def approx_median_wage(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,
-                       calculations: DataFrame, params: PanelParams = DEFAULT,
-                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate median wage per industry code and year from a mergeable sketch."""
+                       calculations: DataFrame, params: PanelParams = DEFAULT) -> DataFrame:
+    """The reported wage in the middle of each industry code and year: one of the values."""
     rows = _kept_values(payroll, industries, value_types, calculations, params)
-    return rows.groupBy("industry_code", F.col("payroll_year").alias("year")).agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", 0.5, accuracy).alias("approx_median"))
+    middle = value_quantiles(rows.withColumnRenamed("payroll_year", "year"),
+                             ["industry_code", "year"], "value", [0.5])
+    return middle.select("industry_code", "year", "n", F.col("quantile").alias("approx_median"))
 
 
 def quarter_completeness(payroll: DataFrame, industries: DataFrame, value_types: DataFrame,

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from panel_fixture import CATEGORIES, PARAMS, make_inputs, rows
@@ -246,3 +247,14 @@ def test_macro_table_holds_the_readings_of_one_continent(spark):
         "country STRING, year INT, population DOUBLE, gdp DOUBLE, gini DOUBLE, taxes DOUBLE")
     got = marts.macro_indicators(economies, countries).collect()
     assert [tuple(r) for r in got] == [("A", 2000, 1.0, 2.0, None, None)]
+
+
+def test_means_never_leave_out_large_values(spark):
+    """Values up to 15 digits count exactly; larger ones raise an error, as does a stream."""
+    def mean(values):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        return df.agg(exact_mean("v", 2)).first()[0]
+
+    assert mean([999_999_999_999_999.0, 1.0, float("nan"), float("inf"), None]) == 5e14
+    with pytest.raises(Exception, match="Too large for an exact mean"):
+        mean([1e15, 1.0])

@@ -1,10 +1,12 @@
 """Stored-mart maintenance: resumable backfill, incremental refresh, upserts."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from panel_fixture import rows
+from panel_fixture import PARAMS, make_inputs, rows
+from panelspark import schemas
 from panelspark.operators import quality
 from panelspark.plans import ingest, maintenance, marts
 from panelspark.sources.tables import PanelInputs
@@ -66,20 +68,44 @@ def test_upsert_writes_one_slice_per_task_not_one_file_per_bucket_per_task(spark
                                                                            workdir):
     prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.01")).food_prices
     path = f"{workdir}/current"
-    ingest.upsert_latest(spark, prices, path)
+    ingest.upsert_latest(spark, prices, path, rows_per_bucket=1000)
     files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert len(files) <= tasks + ingest.STATE_BUCKETS
+    assert len(files) <= tasks + ingest.bucket_number(prices.count(), 1000)
 
 
 def test_upsert_reads_only_the_buckets_its_batch_touches(spark, data_root, workdir):
     prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.001")).food_prices
     path = f"{workdir}/current"
-    ingest.upsert_latest(spark, prices, path)
-    merged = ingest.bucketed_merge(spark, prices.filter(F.col("id") < 2), path)
-    touched = {f.split("_bucket=")[1].split("/")[0] for f in merged.inputFiles() if "_bucket=" in f}
+    ingest.upsert_latest(spark, prices, path, rows_per_bucket=100)
+    merged, whole = ingest.bucketed_merge(spark, prices.filter("id < 2"), path, rows_per_bucket=100)
     plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [_bucket" in plan.replace("isnotnull(_bucket", "_bucket") or touched
+    assert not whole and re.search(r"PartitionFilters: \[[^]]*_bucket#\d+L? (=|IN)", plan)
+
+
+def test_buckets_follow_the_size_of_the_table(spark, data_root, workdir):
+    prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.001")).food_prices
+    path, numbers = f"{workdir}/current", []
+    for part in (prices.filter("id % 20 = 0"), prices.filter("id % 20 = 1"), prices, prices):
+        ingest.upsert_latest(spark, part, path, rows_per_bucket=100)
+        numbers.append([r[0] for r in spark.read.parquet(path).select("_buckets").distinct().collect()])
+    assert numbers[0] == numbers[1] and numbers[2] == numbers[3] and len(numbers[2]) == 1
+    assert numbers[2][0] >= 16 * numbers[0][0]
+    assert rows(ingest.read_state(spark, path, schemas.FOOD_PRICES)) == rows(
+        quality.latest_revision(prices))
+
+
+def test_corrected_batch_mends_the_years_it_leaves(spark, workdir):
+    """A batch is run again without the rows of one year: that year goes from the mart."""
+    inputs = make_inputs(spark)
+    state, mart = f"{workdir}/state", f"{workdir}/mart"
+    maintenance.refresh_mart(spark, inputs, inputs, "a", state, mart, PARAMS)
+    kept = inputs.with_reports(inputs.payroll.filter("payroll_year <> 2007"),
+                               inputs.food_prices.filter("year(date_from) <> 2007"))
+    for _ in range(2):
+        maintenance.refresh_mart(spark, inputs, kept, "a", state, mart, PARAMS)
+        got = maintenance.read_partitioned_mart(spark, mart)
+        assert rows(got) == rows(marts.mart_from_inputs(kept, PARAMS).select(got.columns))
 
 
 def test_empty_inputs_give_empty_stored_tables(spark, data_root, workdir):
@@ -117,7 +143,10 @@ def test_validated_rows_and_rejects_add_up(spark, data_root, workdir):
 def test_mart_as_of_ignores_later_reports(spark, data_root):
     inputs = PanelInputs.load(spark, os.path.join(data_root, "sf0.001"))
     early = maintenance.mart_as_of(inputs, maintenance.AS_OF)
-    assert early.count() < marts.mart_from_inputs(inputs).count()
+    known = inputs.with_reports(*(df.filter(F.col("reported_at") <= F.lit(maintenance.AS_OF))
+                                  for df in (inputs.payroll, inputs.food_prices)))
+    assert rows(early) == rows(marts.mart_from_inputs(known))
+    assert 0 < early.count() < marts.mart_from_inputs(inputs).count()
 
 
 def test_report_run_stores_every_result(spark, data_root, workdir):

@@ -96,3 +96,14 @@ def test_exact_median_matches_brute_force(spark):
     spark_median = dict(tuple(r) for r in df.groupBy("g").agg(F.median("v")).collect()
                         if r[1] is not None)
     assert spark_median == expected
+
+
+def test_quantiles_are_the_values_at_their_ranks(spark):
+    from panelspark.operators.median import value_quantiles
+
+    values = {"a": [3.0, 1.0, 2.0, 2.0, 9.0, 5.0, 5.0], None: [4.0], "b": []}
+    rows = [(g, v) for g, vs in values.items() for v in (*vs, None)]
+    got = value_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.1, 0.5, 0.9])
+    assert {(r.g, r.fraction): (r.n, r["quantile"]) for r in got.collect()} == {
+        ("a", 0.1): (7, 1.0), ("a", 0.5): (7, 3.0), ("a", 0.9): (7, 9.0),
+        (None, 0.1): (1, 4.0), (None, 0.5): (1, 4.0), (None, 0.9): (1, 4.0)}
