@@ -138,6 +138,31 @@ def test_passages_around_and_repeated_in_a_document_leave(spark):
     assert lines_left(spark, documents) == {0: documents[0], 1: ["v1", "v2"], 2: ["w1", "w2", "w3"]}
 
 
+def test_alignment_pairs_lines_in_order():
+    """Patience diff keeps the longest series in order; moved and unequal lines stay out."""
+    a, b = [1, 2, 3, 7, 4, 5, 6, 7], [9, 4, 1, 2, 3, 8, 5, 6, 7]
+    assert line_overlap.aligned_runs(a, b) == [(2, 5), (6, 9)]
+    assert line_overlap.aligned_runs([1, 1, 2], [2, 2]) == [(1, 2)]
+    assert line_overlap.aligned_runs([], [1]) == line_overlap.aligned_runs([1, 1, 3], [2, 1, 1, 2]) == []
+    rng = random.Random(8)
+    for _ in range(200):
+        a, b = ([rng.randrange(12) for _ in range(rng.randint(0, 15))] for _ in range(2))
+        runs = line_overlap.aligned_runs(a, b)
+        text = "," + ",".join(map(str, a)) + ","
+        assert all(f",{','.join(map(str, b[i:j]))}," in text for i, j in runs)
+        assert all(j <= k for (_, j), (k, _) in zip(runs, runs[1:]))
+
+
+def test_columns_with_names_used_inside(spark):
+    rows = [(i, "same line " * 12, 7, "c", 1, 2) for i in range(2)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lines_removed int, cut string, version int, row int")
+    got = {r.doc_id: r for r in line_overlap.remove_overlaps(docs, "deleted").collect()}
+    assert got[0].deleted == 0 and tuple(got[1]) == (1, "", 7, "c", 1, 2, 1)
+    got = {r.doc_id: r.lines_removed for r in line_overlap.remove_overlaps(docs).collect()}
+    assert got == {0: 0, 1: 1}
+
+
 def test_only_equal_lines_leave(spark):
     """Whole lines compare, without the spaces around them."""
     a, b = ([str(n) * 40 for n in lines] for lines in ([1, 2, 3, 9, 4, 5, 9], [7, 1, 2, 3, 8, 9, 4, 5]))
