@@ -16,18 +16,37 @@ from pyspark.sql import functions as F
 from panelspark.llm import decontaminate, line_overlap, ngram_join, quality, sentencepiece_scan
 from panelspark.llm.rows import read_table, stored
 
+#: A document that loses more than the rest of its text to earlier ones is dropped.
+MIN_SHARE_LEFT = 0.25
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that any quality rule rejects."""
     return quality.keep_good(docs)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def delete_overlapping_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete blocks of lines that earlier documents hold, and documents left without words."""
-    cleaned = line_overlap.remove_overlaps(docs)
-    kept = cleaned.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    size = F.when(F.col("lines_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
-    return kept.withColumn("n_chars", size.cast("long")).select(docs.columns)
+    """Delete blocks of lines that earlier documents hold, and documents of which little is left.
+
+    The few changed lines that remain of a near copy are no text of their own.
+    ``n_chars`` is kept up to date where ``docs`` has it.
+    """
+    chars, removed = unused(docs, "chars_before"), unused(docs, "lines_removed")
+    cleaned = line_overlap.remove_overlaps(docs.withColumn(chars, F.length("text")), removed)
+    whole = F.col(removed) == 0
+    left = F.length("text")
+    kept = cleaned.filter(whole | F.col("text").rlike(r"\S") & (left >= MIN_SHARE_LEFT * F.col(chars)))
+    if "n_chars" in docs.columns:
+        size = F.when(whole, F.col("n_chars")).otherwise(left)
+        kept = kept.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
