@@ -102,8 +102,8 @@ def original_spans(text: str, ranges: list[tuple[int, int]]) -> list[dict]:
 
 
 def item_blocks(items: DataFrame, block_chars: int) -> list:
-    """The benchmark as broadcast lists of (id, text) of bounded size."""
-    items = items.select(F.col("item_id").cast("string").alias("id"), "text").filter(
+    """The benchmark as broadcast lists of (id, text) of bounded size; a null id is empty."""
+    items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text").filter(
         "text is not null").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = 1 + size // block_chars

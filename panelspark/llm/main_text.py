@@ -8,7 +8,8 @@ running prose has are content. Function words say nothing about text in another
 script than Latin, nor about a page where no block has enough of them because its
 language is not listed; there length and links decide. Short or undecided blocks wait for the second
 pass, where they take the label of the nearest decided neighbours: content if
-both agree on it or the nearer one does. Where a page marks its article, blocks
+both agree on it or the nearer one does. If no block is long enough to be decided as
+content, all that are not boilerplate are kept. Where a page marks its article, blocks
 inside it lean to content and blocks outside it are boilerplate, so neighbours
 across that border do not count.
 
@@ -31,9 +32,12 @@ from panelspark.llm.rows import map_rows, read_table
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"""|</?[a-zA-Z][^>]*>|<[!?/][^>]*>""", re.DOTALL)
+UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")  # a tag that the page breaks off in
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 LABEL_PART = re.compile(r"[a-z]+")
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
+QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+HIDDEN = re.compile(r"(?:^|[\s/])hidden(?:[\s=/]|$)", re.IGNORECASE)  # as a name, outside quotes
+NOT_SHOWN = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)\bdisplay\s*:\s*none""", re.IGNORECASE)
 
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math",
@@ -67,8 +71,8 @@ LABEL_AFTER = {
     "thread", "title", "top", "unit", "wrap", "wrapper"}
 FURNITURE_NAME = re.compile("(?:(?:{0}|[a-z])-)*(?:{1})(?:-(?:{1}|{2}|[a-z]))*".format(
     *("|".join(sorted(words)) for words in (LABEL_BEFORE, FURNITURE_LABELS, LABEL_AFTER))))
-#: Elements that hold the article; names on them tell what else the page has.
-UNLABELLED = {"html", "body", "main", "article"}
+#: Elements that hold the whole page; names on them tell what else the page has.
+UNLABELLED = {"html", "body", "main"}
 
 #: Letters of other scripts than Latin, and those that stand for a syllable or a word.
 OTHER_LETTER = re.compile(r"[^\W\d_\u0000-\u024f\u1e00-\u1eff]")
@@ -97,6 +101,10 @@ def names_furniture(label: str) -> bool:
                for name in label.lower().split())
 
 
+def hidden(attributes: str) -> bool:
+    return bool(HIDDEN.search(QUOTED.sub("''", attributes)) or NOT_SHOWN.search(attributes))
+
+
 @dataclass
 class Block:
     in_article: bool
@@ -124,7 +132,7 @@ def page_blocks(html: str) -> list[tuple[Block, str]]:
     while at < size:
         tag = TAG.search(html, at)
         if not tag:
-            add(html[at:])
+            add(UNFINISHED.sub("", html[at:]))
             break
         add(html[at:tag.start()])
         at = tag.end()
@@ -146,7 +154,7 @@ def page_blocks(html: str) -> list[tuple[Block, str]]:
                 names_furniture(m[1] or m[2] or m[3] or "") for m in LABEL.finditer(attributes))
             inside = any(kind == "article" for _, kind in open_tags)
             if (name in FURNITURE or name == "header" and not inside or labelled
-                    or attributes and HIDDEN.search(attributes)):
+                    or attributes and hidden(attributes)):
                 kind = "furniture"
             else:
                 kind = "article" if name in ARTICLE else "link" if name == "a" else ""
@@ -197,6 +205,8 @@ def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     has_article = any(b.in_article and not b.furniture for b, _ in blocks)
     labels = first_pass(blocks, has_article)
+    if True not in labels:  # a page of short blocks only: what is not furniture is its text
+        return " ".join(text for label, (_, text) in zip(labels, blocks) if label is None)
     decided = [i for i, label in enumerate(labels)
                if label or label is False and not has_article]
     kept, after = [], 0

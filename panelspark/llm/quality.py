@@ -103,21 +103,18 @@ RULES = {rule.__name__: rule
 
 
 def rule_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules, most rejections per second of work first."""
+    """Names of the rules, most rejections per second of work first.
 
-    def start():
-        def measure(text):
-            for name, rule in RULES.items():
-                profile, began = Profile(text), time.perf_counter()
-                rejected = rule(profile)
-                yield name, int(rejected), time.perf_counter() - began
-        return measure
-
-    measured = map_rows(docs.select("text").limit(sample_rows), start,
-                        "rule string, rejected int, seconds double")
-    rate = {r.rule: r.rate for r in measured.groupBy("rule").agg(
-        (F.sum("rejected") / F.sum(F.col("seconds") + 1e-9)).alias("rate")).collect()}
-    return sorted(RULES, key=lambda name: -rate.get(name, 0.0))
+    Spark takes the sample from the first partitions that hold enough rows and reads
+    no others.
+    """
+    rejected, seconds = Counter(), Counter()
+    for row in docs.select("text").take(sample_rows):
+        for name, rule in RULES.items():
+            profile, began = Profile(row.text), time.perf_counter()
+            rejected[name] += rule(profile)
+            seconds[name] += time.perf_counter() - began + 1e-9
+    return sorted(RULES, key=lambda name: -rejected[name] / (seconds[name] or 1))
 
 
 def first_rejection(profile: Profile, order: list[str]) -> str | None:

@@ -244,26 +244,26 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
         model = worker_model(proto.value)
         around = 2 * model.longest
 
-        def cut(doc_id, text, text_hash):
+        def cut(doc_id, text, text_hash, row):
             text = model.processor.normalize(text)
             for i, low in enumerate(range(0, len(text), chunk_chars)):
                 left, high = max(0, low - around), min(len(text), low + chunk_chars)
-                yield doc_id, text_hash, i, text[left:high + around], low - left, high - left
+                yield row, doc_id, text_hash, i, text[left:high + around], low - left, high - left
         return cut
 
     def start_transfer():
         model = worker_model(proto.value)
 
-        def matrix(doc_id, text_hash, i, text, low, high):
+        def matrix(row, i, text, low, high):
             pairs = transfer(model, text, low, high, i == 0)
-            yield doc_id, text_hash, i, [[[a - low if a >= 0 else -model.longest - 1, b - low],
-                                          [c - high, d - high]] for (a, b), (c, d) in pairs]
+            yield row, i, [[[a - low if a >= 0 else -model.longest - 1, b - low],
+                            [c - high, d - high]] for (a, b), (c, d) in pairs]
         return matrix
 
     def start_combine():
-        def states(doc_id, text_hash, parts):
+        def states(row, parts):
             for number, entry, end in combine([(p["chunk"], p["pairs"]) for p in parts]):
-                yield doc_id, text_hash, number, entry, end
+                yield row, number, entry, end
         return states
 
     def start_trace():
@@ -278,17 +278,17 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
         return trace
 
     short = map_rows(rows.filter(~is_long), start_short, out)
-    chunks = stored(map_rows(rows.filter(is_long).distinct(), start_cut,
-                             "doc_id long, text_hash long, chunk int, text string,"
-                             " low int, high int").repartition("doc_id", "chunk"), "text-chunks")
-    matrices = map_rows(chunks, start_transfer, "doc_id long, text_hash long, chunk int,"
-                                                " pairs array<array<array<int>>>")
+    # Each row has chunks of its own, also one that repeats another; the numbers are stored.
+    long = rows.filter(is_long).withColumn("row", F.monotonically_increasing_id())
+    chunks = stored(map_rows(long, start_cut, "row long, doc_id long, text_hash long, chunk int,"
+                                              " text string, low int, high int").repartition(
+        "row", "chunk"), "text-chunks")
+    matrices = map_rows(chunks.select("row", "chunk", "text", "low", "high"), start_transfer,
+                        "row long, chunk int, pairs array<array<array<int>>>")
     # One small matrix per chunk: what a text's group holds is bounded by a string's length.
-    grouped = matrices.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("chunk", "pairs")).alias("parts"))
-    states = map_rows(grouped, start_combine, "doc_id long, text_hash long, chunk int,"
-                                              " entry array<int>, exit array<int>")
-    placed = chunks.join(states, ["doc_id", "text_hash", "chunk"]).select(
+    grouped = matrices.groupBy("row").agg(F.collect_list(F.struct("chunk", "pairs")).alias("parts"))
+    states = map_rows(grouped, start_combine, "row long, chunk int, entry array<int>, exit array<int>")
+    placed = chunks.join(states, ["row", "chunk"]).select(
         "doc_id", "text_hash", "chunk", "text", "low", "high", "entry", "exit")
     return short.unionByName(map_rows(placed, start_trace, out))
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -58,14 +59,16 @@ class Encoder(dict):
 
     Byte-level models split a text before every space that follows another
     character, and between letters, marks and line ends, so such parts are
-    encoded once and looked up afterwards. Texts with runs of spaces, parts of
-    any other make-up, and all texts of other models go to the tokenizer whole.
+    encoded once and looked up afterwards. Texts with runs of spaces or names of
+    added tokens, parts of any other make-up, and all texts of other models go to the
+    tokenizer whole.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")  # each has an id of its own in a text
         config = json.loads(definition)
         split = config.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -108,7 +111,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> np.ndarray:
         first, *rest = text.split(" ")
-        if self.by_word and first and "" not in rest:
+        if self.by_word and first and "" not in rest and not self.added.search(text):
             data = self.part(first) + b"".join(map(self.__getitem__, rest))
         else:
             data = self.whole(text)

@@ -1,5 +1,8 @@
 """Scans of single texts. Credentials and pages here are made up for the tests."""
 
+import hashlib
+import random
+
 from panelspark.llm import decontaminate, license_scan, main_text, quality, secrets
 
 
@@ -114,3 +117,62 @@ def test_main_text_inside_wrappers_named_after_other_parts():
         assert main_text.main_text(page) == expected
     for name in ("site-footer", "sidebar", "widget-area left", "related-posts", "c-nav__inner"):
         assert main_text.main_text(f"<p>{prose}</p><div class='{name}'>{prose}</div>") == expected
+
+
+def test_main_text_of_short_pages_and_named_elements():
+    prose = "It is the story of a town that was built by the sea and of the people in it. " * 2
+    expected = " ".join(prose.split())
+    assert main_text.main_text("<nav><a href=x>Home</a></nav><p>Opening soon.</p>") == "Opening soon."
+    for wrapper in ('class="prose hidden md:block"', 'style="overflow: hidden !important"',
+                    "data-state='not hidden'"):
+        assert main_text.main_text(f"<div {wrapper}><p>{prose}</p></div>") == expected
+    for wrapper in ("hidden", 'id="x" hidden=""', 'style="color: red; display: none"'):
+        assert main_text.main_text(f"<p>{prose}</p><div {wrapper}><p>{prose}</p></div>") == expected
+    comment = f'<article class="comment"><p>{prose}</p></article>'
+    assert main_text.main_text(f"<article><p>{prose}</p>{comment}</article>{comment}") == expected
+
+
+def test_page_and_secret_and_license_jobs_on_odd_rows(spark):
+    """Null, empty and repeated rows, columns with names used inside, and empty tables."""
+    html = "<p>Opening soon.</p>"
+    pages = spark.createDataFrame([(1, "u", html, "x"), (1, "u", html, "x"), (2, None, None, None),
+                                   (None, "v", "", "y")],
+                                  "page_id long, url string, html string, text string")
+    got = [tuple(r) for r in main_text.extract_main_text(pages).collect()]
+    assert sorted(got, key=str) == sorted([(1, "u", "Opening soon.", 13)] * 2 + [
+        (2, None, "", 0), (None, "v", "", 0)], key=str)
+    assert main_text.extract_main_text(pages.filter("page_id > 9")).count() == 0
+
+    text = "é password = Zx81kq02Lm"  # made up
+    docs = spark.createDataFrame([(1, text, 5), (1, text, 5), (2, None, 5), (3, "", 5)],
+                                 "doc_id long, text string, spans int")
+    found = sorted((r.doc_id, r.n_assign, r.base_sha256, r.spans)
+                   for r in secrets.find_secrets(docs).collect())
+    digest, nothing = (hashlib.sha256(s).hexdigest() for s in (b"assign:2:23", b""))
+    assert [r[:3] for r in found] == [(1, 1, digest)] * 2 + [(2, 0, nothing), (3, 0, nothing)]
+    assert "assign:2:23" in found[0][3] and found[2][3] == ""
+    assert secrets.find_secrets(docs.filter("doc_id > 9")).count() == 0
+    assert license_scan.find_licenses(docs).count() == 4
+    assert license_scan.find_licenses(docs.filter("doc_id > 9")).count() == 0
+
+
+def test_benchmark_hits_equal_brute_force(spark):
+    """Random words; items without an id count as one with an empty id."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("ab") for _ in range(rng.randint(0, 40))) for _ in range(60)]
+    items = [(str(i) if i else None, t) for i, t in enumerate(texts[:12])]
+    docs = list(enumerate(texts[12:]))
+    got = decontaminate.find_benchmark_text(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id string, text string"))
+    for r in got.collect():
+        words, hit, ids = docs[r.doc_id][1].split(), set(), set()
+        for item_id, text in items:
+            item = text.split()
+            n = min(10, len(item))
+            windows = {tuple(item[i:i + n]) for i in range(len(item) - n + 1)} if n else set()
+            for i in range(len(words) - n + 1):
+                if n and tuple(words[i:i + n]) in windows:
+                    hit.update(range(i, i + n))
+                    ids.add(item_id or "")
+        assert (r.n_words, r.n_hit, r.n_items) == (len(words), len(hit), len(ids))
+        assert r.items_sha256 == hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelspark.llm import sentencepiece_scan, token_files
@@ -45,8 +46,37 @@ def test_token_files_hold_every_document_in_order(spark, docs, texts, workdir):
     assert sorted(tuple(r) for r in token_files.read_token_files(files).collect()) == expected
 
 
-@pytest.mark.parametrize("text", ["a  b", "a\n b ", " x", "a \n\n b  ", "it's 12th, x.\nY", "<|endoftext|>"])
-def test_words_looked_up_equal_whole_texts(text):
-    with open(os.path.join(FOLDER, token_files.TOKENIZER_FILE), encoding="utf-8") as f:
-        encoder = token_files.worker_encoder(f.read())
-    assert encoder.encode(text).tobytes() == encoder.whole(text)
+@pytest.mark.parametrize("text", ["a  b", "a\n b ", " x", "a \n\n b  ", "it's 12th, x.\nY", "<NAME>",
+                                  "the <NAME> here", "the end.<NAME>\nNew text", "<NAME> <NAME>a"])
+def test_texts_are_encoded_as_by_the_library(text):
+    """<NAME> stands for each added token of the model."""
+    path = os.path.join(FOLDER, token_files.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    for token in library.get_added_tokens_decoder().values():
+        named = text.replace("<NAME>", token.content)
+        assert encoder.encode(named).tolist() == library.encode(named, add_special_tokens=False).ids
+
+
+def test_empty_tables(spark, no_docs, workdir):
+    path = os.path.join(FOLDER, token_files.TOKENIZER_FILE)
+    assert sentencepiece_scan.encode(
+        no_docs, os.path.join(FOLDER, sentencepiece_scan.MODEL_FILE)).count() == 0
+    files = token_files.write_token_files(no_docs, f"file://{workdir}/none", path)
+    assert token_files.read_token_files(files).count() == 0
+
+
+def test_repeated_rows_are_encoded_each(spark):
+    """Copies shorter and longer than a chunk, and rows that share an id."""
+    path = os.path.join(FOLDER, sentencepiece_scan.MODEL_FILE)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    short, long = "a few words", "many more words than a chunk holds " * 5
+    rows = [(1, short), (1, short), (2, long), (2, long), (2, long + "end"), (None, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    encoded = sentencepiece_scan.encode(docs, path, chunk_chars=50)
+    total = encoded.groupBy("doc_id").agg(F.sum(F.size("ids")).alias("n")).collect()
+    expected = {}
+    for i, text in rows:
+        expected[i] = expected.get(i, 0) + len(library.encode(text))
+    assert {r.doc_id: r.n for r in total} == expected
