@@ -1,14 +1,21 @@
 """License notices in text: winnowed fingerprints, then banded alignment.
 
-Templates are whole short licenses, the standard notices of longer ones and the
-titles of their texts. Runs of three words are hashed, and of every
-three neighbouring hashes the smallest is a fingerprint (winnowing), so any
-stretch of five equal words shares one with its template. An inverted index from
-fingerprint to template positions gives candidates with the diagonal on which
-they lie; there the template is aligned with the text in a narrow band, which
-allows inserted, missing and changed words, and reported with the share of its
-words that matched and the span they cover. Versions and words such as "Lesser"
-must match exactly, as they tell a license from its siblings.
+Templates are whole licenses (the long ones are the text files in ``licenses/``),
+their standard notices and sentences that name them. Runs of three words are
+hashed, and of every three neighbouring hashes the smallest is a fingerprint
+(winnowing). An inverted index from fingerprint to template positions is probed
+with every run of three words of a text, so any stretch of five equal words is
+found, and gives candidates with the diagonal on which they lie; there the template is aligned with the text in a
+narrow band, which allows inserted, missing and changed words, and reported with
+the share of its words that matched and the span they cover. Names, versions and
+words such as "Lesser" must be the same, as they tell a license from its siblings.
+
+A long license is aligned in sections of about ``SECTION_WORDS`` words. The first
+one, which holds the title, must be there; the others follow in order, and their
+matched words add up to the coverage of the whole.
+
+``SPDX-License-Identifier`` lines are read as they stand, so they may name a
+license that has no template.
 
 Offsets are characters of the whole text, the end exclusive. A null or empty text
 has no findings; of findings that overlap, the fullest stays.
@@ -18,22 +25,34 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.llm.rows import map_rows, read_table
 
+LICENSE_TEXTS = Path(__file__).parent / "licenses"
+
 GRAM_WORDS = 3
 WINDOW_GRAMS = 3
 BAND = 6
 MIN_COVERAGE = 0.8
+#: Words of a section of a long license, and the share of them that must match for it to count.
+SECTION_WORDS = 100
+MIN_SECTION = 0.5
+#: Template words per fingerprint that must be found before an alignment is tried.
+WORDS_PER_HIT = 32
 
 WORD = re.compile(r"[a-z0-9]+")
+SPDX_LINE = re.compile(
+    r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*"
+    r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)", re.ASCII)
 
-#: Words that tell a license from its siblings. With the version numbers they must be the same,
-#: in the same order, in a template and in the text it matches.
-TELLING = {"lesser", "library", "affero", "nc", "sa", "nd", "noncommercial", "sharealike",
+#: Names of licenses, and words that tell a license from its siblings. With the version numbers
+#: they must be the same in a template and in the text it matches.
+TELLING = {"apache", "artistic", "boost", "bsd", "eclipse", "gnu", "isc", "mit", "mozilla", "zlib",
+           "lesser", "library", "affero", "nc", "sa", "nd", "noncommercial", "sharealike",
            "noderivatives", "noderivs", "endorse", "advertising"}
 BEFORE_VERSION = TELLING | {"version", "v", "by", "cc0", "attribution", "license"}
 
@@ -98,16 +117,24 @@ GNU_WORDING = [
     "your option) any later version",
     "GNU {} Public License Version {}, {} Copyright (C) Free Software Foundation, Inc."]
 
+#: Licenses by the names that texts call them, with their SPDX identifiers.
+NAMED = [("MIT", "MIT License"), ("Zlib", "Zlib License"), ("ISC", "ISC License"),
+         ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", "2-Clause BSD License"),
+         ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "3-Clause BSD License"),
+         ("Artistic-1.0 OR Artistic-2.0", "Artistic License"), ("Artistic-2.0", "Artistic License 2.0"),
+         ("MPL-2.0", "Mozilla Public License 2.0"), ("BSL-1.0", "Boost Software License 1.0")]
+
 #: Wording of public licenses and notices, by SPDX identifier. Wording that siblings share
 #: stands for either of them where nothing longer matches.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    *((spdx, f"{start} the {name}") for spdx, name in NAMED
+      for start in ("under", "Released under", "Licensed under")),
     ("MIT", MIT_GRANT),
     ("MIT", MIT_GRANT + MIT_PERSONS + ", subject to the following conditions: The above copyright "
             "notice and this permission notice shall be included in all copies or substantial "
             "portions of the Software. " + AS_IS),
     ("MIT-0", MIT_GRANT + MIT_PERSONS + ". " + AS_IS),
+    ("Apache-2.0", "Apache License 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                    "this file except in compliance with the License. You may obtain a copy of the "
@@ -164,48 +191,78 @@ TEMPLATES = [
 ]
 
 
-def telling(words: list[str]) -> list[str]:
+def whole_texts() -> list[tuple[str, str]]:
+    """Texts of the long licenses, by SPDX identifier."""
+    return [(path.stem, path.read_text()) for path in sorted(LICENSE_TEXTS.glob("*.txt"))]
+
+
+def telling(words: list[str]) -> set[str]:
     """Telling words and version numbers, these without a final zero."""
-    out, version = [], False
+    out, version = set(), False
     for i, word in enumerate(words):
         version = word.lstrip("v").isdigit() and (
-            version or word[0] == "v" or i > 0 and words[i - 1] in BEFORE_VERSION)
+            version or word[0] == "v" or i > 0 and words[i - 1] in BEFORE_VERSION
+            or words[i + 1:i + 2] == ["clause"])
         if word in TELLING or version and word != "0":
-            out.append(word.lstrip("v") if version else word)
+            out.add(word.lstrip("v") if version else word)
     return out
 
 
-def winnow(words: list[str], first: int, last: int) -> set[tuple[int, int]]:
-    """(fingerprint, word number) of the words from ``first`` up to ``last``."""
-    grams = [(zlib.crc32(" ".join(words[i:i + GRAM_WORDS]).encode()), i)
-             for i in range(first, last - GRAM_WORDS + 1)]
-    return {min(grams[i:i + WINDOW_GRAMS])
-            for i in range(max(1, len(grams) - WINDOW_GRAMS + 1))} if grams else set()
+def grams(words: list[str], first: int, last: int) -> list[tuple[int, int]]:
+    """(hash, word number) of each run of words from ``first`` up to ``last``."""
+    return [(zlib.crc32(" ".join(words[i:i + GRAM_WORDS]).encode()), i)
+            for i in range(first, last - GRAM_WORDS + 1)]
+
+
+def winnow(words: list[str]) -> set[tuple[int, int]]:
+    """Fingerprints: the smallest of every few neighbouring hashes."""
+    every = grams(words, 0, len(words))
+    return {min(every[i:i + WINDOW_GRAMS])
+            for i in range(max(1, len(every) - WINDOW_GRAMS + 1))} if every else set()
 
 
 class Scanner:
-    """Index of all templates and the scan of one text."""
+    """Index of all templates and the scan of one text.
 
-    def __init__(self, templates: list[tuple[str, str]]):
-        self.templates = [(name, WORD.findall(text.lower())) for name, text in templates]
+    A template is a notice, or one section of a long license; ``sections`` tells
+    for the latter which license it belongs to and where in it the section is.
+    """
+
+    def __init__(self, notices: list[tuple[str, str]], licenses: list[tuple[str, str]] = ()):
+        self.templates = [(name, WORD.findall(text.lower())) for name, text in notices]
+        self.sections: dict[int, tuple[str, int]] = {}
+        self.license_words = {}
+        for name, text in licenses:
+            words = WORD.findall(text.lower())
+            self.license_words[name] = len(words)
+            parts = max(1, len(words) // SECTION_WORDS)
+            for k in range(parts):
+                self.sections[len(self.templates)] = name, k
+                self.templates.append(
+                    (name, words[len(words) * k // parts:len(words) * (k + 1) // parts]))
         self.telling = [telling(words) for _, words in self.templates]
-        self.vocabulary = {w for _, words in self.templates for w in words}
+        self.pairs = {pair for _, words in self.templates for pair in zip(words, words[1:])}
         self.index = defaultdict(list)
         for t, (_, words) in enumerate(self.templates):
-            for fingerprint, at in winnow(words, 0, len(words)):
+            for fingerprint, at in winnow(words):
                 self.index[fingerprint].append((t, at))
 
-    def candidates(self, words: list[str]) -> set[tuple[int, int]]:
-        """(template, word number where it would start); only runs of template words count."""
-        known = [i for i, w in enumerate(words) if w in self.vocabulary]
-        found, run = set(), 0
+    def candidates(self, words: list[str]) -> list[tuple[int, int]]:
+        """(template, word number where it would start), with enough fingerprints near by.
+
+        Only runs of words that follow each other in some template are looked up.
+        """
+        known = [i for i, pair in enumerate(zip(words, words[1:])) if pair in self.pairs]
+        hits, run = Counter(), 0
         for k in range(1, len(known) + 1):
             if k == len(known) or known[k] != known[k - 1] + 1:
-                if k - run >= GRAM_WORDS:
-                    for fingerprint, at in winnow(words, known[run], known[k - 1] + 1):
-                        found |= {(t, at - place) for t, place in self.index.get(fingerprint, ())}
+                if k - run >= GRAM_WORDS - 1:
+                    for fingerprint, at in grams(words, known[run], known[k - 1] + 2):
+                        hits.update((t, at - place) for t, place in self.index.get(fingerprint, ()))
                 run = k
-        return found
+        return [(t, start) for t, start in hits
+                if sum(hits[t, d] for d in range(start - BAND, start + BAND + 1))
+                > len(self.templates[t][1]) // WORDS_PER_HIT]
 
     def align(self, words: list[str], template: list[str], start: int) -> tuple[int, int, int]:
         """Most words matched in order within the band: (matches, first, last word)."""
@@ -223,32 +280,68 @@ class Scanner:
             row = new
         return max(row, key=lambda x: (x[0], x[1] - x[2]))
 
-    def scan(self, text: str) -> list[dict]:
-        text = text if text.isascii() else re.sub(r"[^\x00-\x7F]", "\x7f", text)
+    def whole_licenses(self, matches: dict[str, list[tuple]]) -> dict[tuple[str, int, int], float]:
+        """Long licenses put together from (first, last, section, matched words) of their sections."""
+        found = {}
+        for name, parts in matches.items():
+            places: list[tuple] = []
+            for part in sorted(parts):  # of sections that match at one place, the fullest stays
+                if not places or part[0] + part[1] > 2 * places[-1][1]:
+                    places.append(part)
+                elif part[3] > places[-1][3]:
+                    places[-1] = part
+            copies: list[list] = []
+            for first, last, section, n in places:
+                if section == 0:
+                    copies.append([first, last, 0, n])
+                elif copies and section > copies[-1][2]:
+                    copies[-1][1:] = last, section, copies[-1][3] + n
+            for first, last, _, n in copies:
+                if n >= MIN_COVERAGE * self.license_words[name]:
+                    found[name, first, last] = n / self.license_words[name]
+        return found
+
+    def scan(self, original: str) -> list[dict]:
+        text = original if original.isascii() else re.sub(r"[^\x00-\x7F]", "\x7f", original)
         text = text.lower()
         places = list(WORD.finditer(text))
         words = [m[0] for m in places]
-        found = {}
+        found, matches = {}, defaultdict(list)
         for t, start in self.candidates(words):
             name, template = self.templates[t]
             n, first, last = self.align(words, template, start)
-            if (n >= MIN_COVERAGE * len(template)
-                    and telling(words[first:last + 1]) == self.telling[t]):
-                found[name, first, last] = max(found.get((name, first, last), 0), n / len(template))
+            _, section = self.sections.get(t, (name, None))
+            if n < (MIN_COVERAGE if section is None else MIN_SECTION) * len(template):
+                continue
+            if section or telling(words[first:last + 1]) == self.telling[t]:
+                if section is None:
+                    found[name, first, last] = max(found.get((name, first, last), 0), n / len(template))
+                else:
+                    matches[name].append((first, last, section, n))
+        found |= self.whole_licenses(matches)
         kept: list[tuple[str, int, int]] = []
         for name, first, last in sorted(found, key=lambda f: ((f[1] - f[2] - 1) * found[f], f)):
             if all(last < k[1] or first > k[2] for k in kept):
                 kept.append((name, first, last))
-        return [{"license": name, "coverage": found[name, a, b], "start": places[a].start(),
-                 "end": places[b].end()} for name, a, b in sorted(kept, key=lambda k: k[1:])]
+        spans = [(places[a].start(), places[b].end(), name, found[name, a, b]) for name, a, b in kept]
+        spans += [(*m.span(), m[1], 1.0) for m in SPDX_LINE.finditer(original)
+                  if all(m.end() <= a or m.start() >= b for a, b, _, _ in spans)]
+        return [{"license": name, "coverage": coverage, "start": a, "end": b}
+                for a, b, name, coverage in sorted(spans)]
+
 
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
+                  licenses: list[tuple[str, str]] | None = None) -> DataFrame:
+    """One row per row of ``docs`` with the licenses and notices found in its text.
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
-    """One row per row of ``docs`` with the notices found in its text."""
-    templates = templates or TEMPLATES
+    ``notices`` (name, wording) are matched in one piece, ``licenses`` (name, text)
+    in sections; both default to the common public licenses.
+    """
+    notices = TEMPLATES if notices is None else notices
+    licenses = whole_texts() if licenses is None else licenses
 
     def start():
-        scanner = Scanner(templates)
+        scanner = Scanner(notices, licenses)
 
         def scan(doc_id, text):
             found = scanner.scan(text or "")

@@ -58,7 +58,7 @@ def test_quality_measures_and_verdict(spark, no_docs):
 
 
 def test_licenses_with_changed_words():
-    scan = license_scan.Scanner(license_scan.TEMPLATES).scan
+    scan = license_scan.Scanner(license_scan.TEMPLATES, license_scan.whole_texts()).scan
     text = "Über uns. Licensed under the Apache License, Version 2.0. Ende"
     (found,) = scan(text)
     assert found["license"] == "Apache-2.0" and text[found["start"]:found["end"]].endswith("2.0")
@@ -68,7 +68,7 @@ def test_licenses_with_changed_words():
 
 
 def test_licenses_are_told_from_their_siblings():
-    scan = license_scan.Scanner(license_scan.TEMPLATES).scan
+    scan = license_scan.Scanner(license_scan.TEMPLATES, license_scan.whole_texts()).scan
     header = ("This program is free software; you can redistribute it and/or modify it under the terms "
               "of the GNU {} Public License as published by the Free Software Foundation; either "
               "version {} of the License, or (at your option) any later version.")
@@ -85,6 +85,54 @@ def test_licenses_are_told_from_their_siblings():
     assert [f["license"] for f in scan("Licensed under CC BY-ND 4.0")] == []
 
 
+def test_licenses_named_in_a_sentence_or_an_identifier_line():
+    scan = license_scan.Scanner(license_scan.TEMPLATES, license_scan.whole_texts()).scan
+    for text, expected in [
+            ("Licensed under the Artistic License", "Artistic-1.0 OR Artistic-2.0"),
+            ("licensed under the Zlib License", "Zlib"), ("available under the MIT License", "MIT"),
+            ("Licensed under the BSD 3-Clause License", "BSD-3-Clause"),
+            ("Released under the 2-clause BSD license", "BSD-2-Clause"),
+            ("It uses Apache License 2.0 now", "Apache-2.0"),
+            ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+            ("SPDX-License-Identifier: (MIT OR Foo-1.0) AND ISC.", "(MIT OR Foo-1.0) AND ISC"),
+            ("Licensed under the same license", None), ("Licensed under the Foo License", None),
+            ("Licensed under the Apache License, Version 1.1", None)]:
+        assert [f["license"] for f in scan(text)] == ([expected] if expected else []), text
+
+
+def test_whole_license_texts_are_found_in_full():
+    """Also with changed words, twice in one text, and not by their first half alone."""
+    texts = license_scan.whole_texts()
+    scan = license_scan.Scanner(license_scan.TEMPLATES, texts).scan
+    for name, text in texts:
+        (found,) = scan("é Before this. " + text)
+        span = license_scan.WORD.findall(("é Before this. " + text)[found["start"]:found["end"]].lower())
+        assert (found["license"], found["coverage"]) == (name, 1.0)
+        assert span == license_scan.WORD.findall(text.lower())
+    text = dict(texts)["Apache-2.0"]
+    words = text.split()
+    words[60::25] = ["changed"] * len(words[60::25])
+    twice = scan(" ".join(words) + "\n\n" + text)
+    assert [f["license"] for f in twice] == ["Apache-2.0"] * 2
+    assert 0.9 < twice[0]["coverage"] < 1.0 == twice[1]["coverage"]
+    assert all(f["coverage"] == 1.0 and f["end"] < 1000 for f in scan(text[:len(text) // 2]))
+    affero = dict(texts)["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)
+    assert "GPL-3.0" not in {f["license"] for f in scan(affero) if f["end"] - f["start"] > 9999}
+
+
+def test_alignment_equals_the_longest_common_subsequence():
+    """Where the band holds the whole table, the band changes nothing."""
+    rng = random.Random(4)
+    scanner = license_scan.Scanner([])
+    for _ in range(200):
+        a, b = ([rng.choice("abc") for _ in range(rng.randint(1, 6))] for _ in range(2))
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
+        assert scanner.align(b, a, 0)[0] == table[-1][-1]
+
+
 def test_main_text_of_a_page_with_and_without_article():
     prose = "It is the story of a town that was built by the sea and of the people in it. " * 2
     body = (f"<nav><a href=x>Home</a></nav><div class='cookie-notice'>{prose}</div>"
