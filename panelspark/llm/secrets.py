@@ -2,13 +2,17 @@
 
 The patterns find assignments to the usual names, cloud access keys and long
 hexadecimal strings. The lexer reads the assignment syntax of source and
-configuration files (``name = "x"``, ``name: x``, ``"name" => 'x'``) as
-name-literal pairs, follows constants that are assigned on (``a = "x"`` and
-later ``db_password = a``), and scores each literal by how sensitive the name
-that receives it is and by whether the literal looks like a value at all. In a
-declaration with a type (``name: str = "x"``, ``var name string = "x"``) the
-declared name receives the literal. It
-only adds findings; what the patterns found stays.
+configuration files into names and the values they receive: ``name = "x"``,
+``name: x``, ``"name" => 'x'``, declarations with a type, and calls that pair a
+name with a value, such as ``getenv("NAME", "x")``. Values are strings with
+escapes, strings over several lines, indented blocks, single words, and any of
+these joined by ``+``.
+
+A value may name a constant. It then stands for that constant's value: the last
+one assigned before, or else the first one after. So sensitivity runs from the
+names that say "secret" through constants to literals, and a literal is reported
+when it also looks like a value. The lexer only adds findings; what the patterns
+found stays.
 
 Offsets are code points of the whole text, the end exclusive. A null or empty
 text has no findings; repeated rows are scanned each on their own.
@@ -18,6 +22,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +50,21 @@ TYPED = re.compile(
     re.ASCII)
 TYPES = {"str", "string", "byte", "bytes", "char", "varchar", "varchar2", "nvarchar", "text"}
 TYPED_CHARS = 200
-VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]]+))""")
+#: A call that pairs a name with a value, up to the value.
+NAMED_ARGUMENT = re.compile(r"""\w\(\s*+["']([A-Za-z_][\w.-]{0,79})["']\s*+,\s*+(?=[A-Za-z]{0,2}["'])""")
+#: What may stand before a value: spaces, a comment, a bracket, a line break before a string.
+GAP = re.compile(r"""(?:[ \t]|/\*[^*\n]*+\*/)*+"""
+                 r"""(?:\(?[ \t]*+\\?\n[ \t]*+(?=(["'])[^"'\n]*+\1(?!\s*+[:=]))|\([ \t]*+(?=["']))?""")
+STRING = (r'"""((?:[^\\"]++|\\[\s\S]|"(?!""))*+)"""|' r"'''((?:[^\\']++|\\[\s\S]|'(?!''))*+)'''|"
+          r'"((?:[^"\\\n]++|\\[\s\S])*+)"|' r"'((?:[^'\\\n]++|\\[\s\S])*+)'|"
+          r'"([^"\n]*+)"|' r"'([^'\n]*+)'")
+VALUE = re.compile(rf"""[A-Za-z]{{0,2}}(?:{STRING})|([^\s"'`,;(){{}}\[\]]+?)(?=\+["']|[\s"'`,;(){{}}\[\]]|$)""")
+WORD_GROUP = VALUE.groups
+#: From a called function to the default value beside the first argument.
+DEFAULT = re.compile(r"""\(\s*+["'][^"'\n]*+["']\s*+,\s*+(?=[A-Za-z]{0,2}["'])""")
+JOIN = re.compile(r"""[ \t]*+(?:\\?\n[ \t]*+)?\+[ \t]*+(?:\\?\n[ \t]*+)?(?=["'\w$])""")
+#: An indented block of lines after a colon.
+BLOCK = re.compile(r"[ \t]*+[|>][+-]?[1-9]?[ \t]*+\n([ \t]++)([^\n]++(?:\n\1[^\n]*+|\n[ \t]*+(?=\n))*+)")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 #: How strongly a part of a name says that its value is secret.
@@ -54,6 +74,9 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3,
 #: Values that stand for a secret to be filled in.
 PLACEHOLDERS = {"null", "none", "true", "false", "changeme", "example", "password", "secret",
                 "token", "undefined", "required", "string"}
+#: Words of messages to people, which passphrases do without.
+MESSAGE_WORDS = {"a", "an", "the", "your", "is", "are", "to", "of", "for", "not", "must", "enter",
+                 "please", "invalid", "wrong", "missing", "password", "secret", "token"}
 MIN_SCORE = 3
 MIN_LITERAL_CHARS = 6
 
@@ -66,16 +89,28 @@ def pattern_findings(text: str) -> list[tuple[int, int, str]]:
 
 
 def name_score(name: str) -> int:
-    return sum(SENSITIVE.get(part.lower(), 0) for part in NAME_PART.findall(name))
+    """Sum over the parts of a name; a part like "dbpassword" counts by how it ends."""
+    score = 0
+    for part in map(str.lower, NAME_PART.findall(name)):
+        score += SENSITIVE.get(part) or max(
+            (n for word, n in SENSITIVE.items() if n > 1 and part.endswith(word)), default=0)
+    return score
+
+
+def mixed(word: str) -> bool:
+    return any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
 
 
 def literal_score(literal: str, quoted: bool) -> int:
-    """1 for a mix of letters and digits, 0 for other quoted values, else negative."""
+    """1 for a mix of letters and digits, 0 for other quoted values and passphrases, else negative."""
+    words = literal.split()
     if (len(literal) < MIN_LITERAL_CHARS or literal.lower() in PLACEHOLDERS
             or len(set(literal)) < 4 or literal[0] in "<$%{"):
         return -9
-    mixed = any(c.isdigit() for c in literal) and any(c.isalpha() for c in literal)
-    return 1 if mixed else 0 if quoted and " " not in literal else -9
+    if any(len(w) >= MIN_LITERAL_CHARS and mixed(w) for w in words):
+        return 1
+    phrase = len(words) > 2 and all(w.isalnum() and w == w.lower() for w in words)
+    return 0 if quoted and (len(words) == 1 or phrase and not MESSAGE_WORDS & set(words)) else -9
 
 
 def receivers(text: str, operator: re.Match) -> list[str]:
@@ -93,24 +128,82 @@ def receivers(text: str, operator: re.Match) -> list[str]:
     return names
 
 
+def value_parts(text: str, at: int, may_join: bool) -> tuple[list[tuple[int, int, bool]], int]:
+    """(start, end, quoted) of each part of the value at ``at``, and where the value ends."""
+    parts = []
+    while value := VALUE.match(text, GAP.match(text, at).end()):
+        group, at = value.lastindex, value.end()
+        default = DEFAULT.match(text, at) if group == WORD_GROUP else None
+        if default and (value := VALUE.match(text, default.end())):
+            group, at = value.lastindex, value.end()
+        parts.append((*trimmed(text, *value.span(group)), group != WORD_GROUP))
+        join = JOIN.match(text, at) if may_join else None
+        if not join:
+            break
+        at = join.end()
+    return parts, at
+
+
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without white space around it, if it has several lines."""
+    literal = text[start:end]
+    if "\n" not in literal:
+        return start, end
+    start += len(literal) - len(literal.lstrip())
+    return start, start + len(literal.strip())
+
+
+def assignments(text: str) -> list[tuple[list[str], list[tuple[int, int, bool]]]]:
+    """Names and the parts of the value they receive, in the order of the text."""
+    places = [(op.start(), op.end(), receivers(text, op), op[0]) for op in OPERATOR.finditer(text)]
+    places += [(m.start(), m.end(), [m[1]], "(") for m in NAMED_ARGUMENT.finditer(text)]
+    found, read, block_end = [], 0, 0
+    for start, at, names, operator in sorted(places):
+        if not names:
+            continue
+        block = BLOCK.match(text, at) if operator == ":" and start >= block_end else None
+        if block and max(map(name_score, names)):
+            block_end = block.end()
+            parts = [(*trimmed(text, *block.span(2)), True)]
+        else:  # a value inside another one is read without what is joined to it, so each part
+            parts, end = value_parts(text, at, start >= read)  # is read a fixed number of times
+            read = max(read, end)
+        if parts:
+            found.append((names, parts))
+    return found
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, str]]:
     """Literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, tuple[int, int, bool]] = {}
-    found = []
-    for op in OPERATOR.finditer(text):
-        names = receivers(text, op)
-        value = VALUE.match(text, op.end())
-        if not names or not value:
-            continue
-        group = value.lastindex
-        start, end = value.span(group)
-        quoted = group != 3
-        if not quoted and text[start:end] in constants:
-            start, end, quoted = constants[text[start:end]]
-        constants.update(dict.fromkeys(names, (start, end, quoted)))
-        sensitive = max(map(name_score, names))
-        if sensitive and sensitive + literal_score(text[start:end], quoted) >= MIN_SCORE:
-            found.append((start, end, "literal"))
+    pairs = assignments(text)
+    scores = [max(map(name_score, names)) for names, _ in pairs]
+    if not any(scores):
+        return []
+    known = {name for names, _ in pairs for name in names}
+    constants = defaultdict(list)
+    for i, (names, parts) in enumerate(pairs):
+        if any(quoted or text[a:b] in known or mixed(text[a:b]) for a, b, quoted in parts):
+            for name in names:
+                constants[name].append(i)
+
+    found, seen = [], set()
+    for first in sorted(range(len(pairs)), key=lambda i: -scores[i]):
+        reached = [first] if scores[first] else []
+        while reached:
+            i = reached.pop()
+            if i in seen:
+                continue
+            seen.add(i)
+            literals = []
+            for a, b, quoted in pairs[i][1]:
+                places = () if quoted else constants.get(text[a:b], ())
+                if places:
+                    reached.append(places[max(0, bisect_left(places, i) - 1)])
+                elif quoted or len(pairs[i][1]) == 1:
+                    literals.append((a, b, quoted))
+            value = "".join(text[a:b] for a, b, _ in literals)
+            if literals and scores[first] + literal_score(value, literals[0][2]) >= MIN_SCORE:
+                found += [(a, b, "literal") for a, b, _ in literals if a < b]
     return found
 
 

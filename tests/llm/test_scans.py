@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 from panelspark.llm import decontaminate, license_scan, main_text, quality, secrets
 
@@ -45,6 +46,38 @@ def test_secrets_in_aligned_settings_and_typed_declarations():
     assert {text[a:b] for a, b, _ in secrets.assigned_literals(text)} == {"Zx81kq02Lm"}
 
 
+def test_secrets_in_all_kinds_of_values():
+    """The credentials are made up for the test; each text names what must be found in it."""
+    key = "Zx81kq02Lm"
+    for text, *expected in [
+            (r'db_secret = "Zx81\"kq02Lm"', r'Zx81\"kq02Lm'),
+            ('passphrase = "correct horse battery staple"', "correct horse battery staple"),
+            (f'client_secret = """\n{key}\n{key}\n"""', f"{key}\n{key}"),
+            (f"a:\n  private_key: |\n    {key}\n\n    x\n  mode: {key}2", f"{key}\n\n    x"),
+            (f'db_password = later\nother = "{key}1"\nlater = "{key}"', key),
+            (f'run(os.getenv("DBPWD", "{key}"))', key),
+            (f'password = env.get("HOME", "{key}")', key),
+            (f'a = "{key}"\ndb_password = a + "Qr55tt77"', key, "Qr55tt77"),
+            ('db_password = ("Zx81" +\n  "kq02Lm")', "Zx81", "kq02Lm"),
+            (f'db_password = /* main */ "{key}"', key), (f'dbpassword =\n    "{key}"', key),
+            (f'a = b\nb = a\ndb_password = a\nc = "{key}"',), ('password = "C:\\"\nx = 1',),
+            ('password_hint = "enter your new password"',), ('password:\n"user_name": "b"',)]:
+        found = {text[a:b] for a, b, _ in secrets.assigned_literals(text)}
+        assert found == set(expected), text
+
+
+def test_secret_scan_takes_time_in_proportion_to_the_text():
+    """Long made-up chains of constants, joined values, open quotes and nested blocks."""
+    chain = "\n".join(f"k{i} = k{i + 1}" for i in range(20000)) + '\nk20000 = "Zx81kq02Lm"\npassword = k0'
+    assert {chain[a:b] for a, b, _ in secrets.assigned_literals(chain)} == {"Zx81kq02Lm"}
+    for text in ("token: a + " * 20000, 'token = """ \'' * 20000, "token='\\" * 20000,
+                 "\n".join(" " * i + "token: |" for i in range(500)), "token = " + " " * 200000,
+                 'f("token"' + " " * 200000):
+        started = time.perf_counter()
+        secrets.assigned_literals(text)
+        assert time.perf_counter() - started < 5
+
+
 def test_quality_measures_and_verdict(spark, no_docs):
     p = quality.Profile("a b c d a b c\nx\nx\n\n")
     assert (len(p.words), p.word_chars, p.duplicate_lines, p.repeated_words) == (9, 9, 1, 6)
