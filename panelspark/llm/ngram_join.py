@@ -1,10 +1,10 @@
 """Near-duplicate groups: documents whose five-word shingle sets have Jaccard >= 0.75.
 
 1. Equal sets become one node, however many documents share them.
-2. Each node shows the ``SAMPLE`` shingles that are first in a fixed random
-   order. Of the first ``SAMPLE`` shingles of two similar sets together, at least
-   three quarters are expected in both; fewer than ``MIN_SHARED`` has a chance
-   below 1e-11. Nodes with fewer shingles that anyone else shows are done.
+2. Each node shows an extended prefix: the first shingles of its set in one fixed
+   order, a quarter of them and ``MIN_SHARED`` more. At most a quarter of a set can
+   be missing in a similar one, so two similar sets show at least ``MIN_SHARED``
+   shingles in common. Nodes with fewer shingles that anyone else shows are done.
 3. For the others the whole sets are compared. Shingles that occur in one set
    only cannot be shared, so a node with over a quarter of them has no partner,
    and the rest bounds the overlap of every pair.
@@ -14,7 +14,8 @@
 5. Under each key all nodes are checked against the one with the smallest share
    of shingles of its own, usually the original of a group of copies. What this
    links is one component, so afterwards only pairs from different components
-   remain to be checked.
+   remain to be checked: of nodes that show ``MIN_SHARED`` shingles which are also
+   shown in another component.
 6. Those are found by their prefixes: the rarest shingles of each set, so many that
    two similar sets must share one. A group of near copies thus costs about its
    size, not its square, and no link between components is missed.
@@ -39,7 +40,6 @@ from panelspark.llm.components import components
 from panelspark.llm.rows import map_rows, read_table, stored
 
 SHINGLE_WORDS = 5
-SAMPLE = 48
 MIN_SHARED = 13
 #: Nodes per shingle from which a shingle belongs to the frequent class.
 FREQUENT = 50
@@ -77,6 +77,16 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mix(total))
 
 
+def prefix_length(n: int) -> int:
+    """Shingles shown by a set of ``n``: what a similar set may lack, and ``MIN_SHARED`` more."""
+    return n // 4 + MIN_SHARED
+
+
+def enough(shared: str) -> F.Column:
+    """Whether so many of the shown shingles allow a partner for a set of size ``n``."""
+    return F.col(shared) >= F.least(F.lit(MIN_SHARED), F.ceil(0.75 * F.col("n")))
+
+
 def similar(a: str, b: str, shared) -> F.Column:
     """100 * intersection >= 75 * union, for set sizes ``n_a`` and ``n_b``."""
     return 7 * shared >= 3 * (F.col(f"n_{a}") + F.col(f"n_{b}"))
@@ -87,11 +97,11 @@ def profiles(docs: DataFrame) -> DataFrame:
         def profile(doc_id, text):
             found = shingles(text)
             digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-            yield doc_id, len(found), digest, found[:SAMPLE].view(np.int64).tolist()
+            yield doc_id, len(found), digest, found[:prefix_length(len(found))].view(np.int64).tolist()
         return profile
 
     return map_rows(docs.select("doc_id", "text"), start,
-                    "doc_id long, n long, digest binary, sample array<long>")
+                    "doc_id long, n long, digest binary, prefix array<long>")
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -117,17 +127,17 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(similar("a", "b", shared)).select("a", "b")
 
 
-def index_keys(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes that may have partners, and the (key, node) index of all nodes."""
-    shown = samples.select("node", "n", F.posexplode("sample").alias("i", "shingle"), "sample")
-    shown = shown.select("node", "n", "shingle", F.get("sample", F.col("i") + 1).alias("next"))
+def index_keys(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes that may have partners, and the (key, shingle, node) index of all nodes."""
+    shown = prefixes.select("node", F.posexplode("prefix").alias("i", "shingle"), "prefix")
+    shown = shown.select("node", "shingle", F.get("prefix", F.col("i") + 1).alias("next"))
     classes = shown.groupBy("shingle").agg(F.count("*").alias("nodes")).filter("nodes > 1")
     shared = stored(shown.join(classes, "shingle"), "shared-shingles")
-    nodes = shared.groupBy("node", "n").agg(F.count("*").alias("shared")).filter(
-        F.col("shared") >= F.least(F.lit(MIN_SHARED), F.ceil(0.75 * F.col("n"))))
+    nodes = shared.groupBy("node").agg(F.count("*").alias("shared")).join(
+        prefixes.select("node", "n"), "node").filter(enough("shared"))
     key = F.when(F.col("nodes") <= FREQUENT, F.xxhash64("shingle")).otherwise(
         F.xxhash64("shingle", "next"))
-    return nodes.select("node", "n"), shared.select(key.alias("key"), "node")
+    return nodes.select("node", "n"), shared.select(key.alias("key"), "shingle", "node")
 
 
 def mixed_keys(index: DataFrame) -> DataFrame:
@@ -164,9 +174,9 @@ def rare_prefix_pairs(sets: DataFrame) -> DataFrame:
             .filter(similar("a", "b", F.least("rest_a", "rest_b"))).select("a", "b").distinct())
 
 
-def near_links(docs: DataFrame, samples: DataFrame) -> DataFrame:
+def near_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     """(node, component) of all nodes with a link."""
-    nodes, keys = index_keys(samples)
+    nodes, keys = index_keys(prefixes)
     sets = stored(whole_sets(docs, nodes), "shingle-sets")
     own = (sets.select("node", "n", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count("*").alias("sets"), F.min("node").alias("node"), F.min("n").alias("n"))
@@ -174,7 +184,7 @@ def near_links(docs: DataFrame, samples: DataFrame) -> DataFrame:
     able = (sets.select("node", "n").join(own, ["node", "n"], "left")
             .select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("rest"))
             .filter("4 * rest >= 3 * n"))
-    index = stored(keys.join(able, "node").distinct(), "shingle-index")
+    index = stored(keys.join(able, "node"), "shingle-index")
 
     member = F.struct((1 - F.col("rest") / F.col("n")).alias("own"), "node", "n", "rest")
     centres = index.groupBy("key").agg(F.min(member).alias("c"), F.count("*").alias("nodes")).filter(
@@ -187,9 +197,10 @@ def near_links(docs: DataFrame, samples: DataFrame) -> DataFrame:
     links = stored(linked(stars, sets), "near-links")
 
     found = components(links)
-    labelled = index.join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    unsettled = labelled.join(mixed_keys(labelled), "key").select("node", "component").distinct()
+    labelled = index.join(found, "node", "left").select(
+        F.col("shingle").alias("key"), "node", "n", F.coalesce("component", "node").alias("component"))
+    unsettled = labelled.join(mixed_keys(labelled), "key").groupBy("node", "n", "component").agg(
+        F.count("*").alias("open")).filter(enough("open")).select("node", "component")
     across = rare_prefix_pairs(sets.join(unsettled, "node"))
     more = stored(linked(across, sets), "near-links")
     return components(links.union(more)) if more.take(1) else found
@@ -199,10 +210,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its set size and the smallest linked ``doc_id``."""
     profile = stored(profiles(docs), "shingle-profiles")
     classes = profile.filter("n > 0").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n", "sample")).alias("c"))
+        F.min(F.struct("doc_id", "n", "prefix")).alias("c"))
     classes = stored(classes.select("digest", F.col("c.doc_id").alias("node"), F.col("c.n"),
-                                    F.col("c.sample")), "shingle-classes")
-    found = near_links(docs, classes.select("node", "n", "sample"))
+                                    F.col("c.prefix")), "shingle-classes")
+    found = near_links(docs, classes.select("node", "n", "prefix"))
     named = classes.select("digest", "node").join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
     return (profile.select("doc_id", F.col("n").alias("n_shingles"), "digest")

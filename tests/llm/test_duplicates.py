@@ -50,6 +50,15 @@ def test_links_between_groups_are_found(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == group
 
 
+def test_similar_sets_show_enough_common_shingles():
+    """The worst case: what the sets don't share comes first in the order."""
+    for shared in range(1, 400):
+        sizes = [n for n in range(shared, 2 * shared) if 4 * shared >= 3 * n]
+        for n in (sizes[0], sizes[-1]):
+            common_shown = min(shared, ngram_join.prefix_length(n) - (n - shared))
+            assert common_shown >= min(ngram_join.MIN_SHARED, -(-3 * n // 4))
+
+
 def test_one_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
