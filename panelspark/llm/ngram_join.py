@@ -2,20 +2,22 @@
 
 1. Equal sets become one node, however many documents share them.
 2. Each node shows an extended prefix: the first shingles of its set in one fixed
-   order, a quarter of them and ``MIN_SHARED`` more. At most a quarter of a set can
-   be missing in a similar one, so two similar sets show at least ``MIN_SHARED``
-   shingles in common. Nodes with fewer shingles that anyone else shows are done.
+   order, a quarter of them and some more: a sixteenth, at least ``MIN_SHARED``.
+   At most a quarter of a set can be missing in a similar one, so two similar sets
+   show at least those further ones in common. Nodes with fewer shingles that
+   anyone else shows are done, also long texts that only quote a known passage.
 3. For the others the whole sets are compared. Shingles that occur in one set
    only cannot be shared, so a node with over a quarter of them has no partner,
-   and the rest bounds the overlap of every pair.
+   and the rest bounds the overlap of every pair. Later steps read only the sets
+   of nodes that pass.
 4. Index: a shingle shown by few nodes is a key by itself; one of a frequent
    class is a key only together with the shingle that follows it, so passages
    that many documents quote do not bring together all who quote them.
 5. Under each key all nodes are checked against the one with the smallest share
    of shingles of its own, usually the original of a group of copies. What this
    links is one component, so afterwards only pairs from different components
-   remain to be checked: of nodes that show ``MIN_SHARED`` shingles which are also
-   shown in another component.
+   remain to be checked: of nodes that show as many shingles as in step 2 which
+   are also shown in another component.
 6. Those are found by their prefixes: the rarest shingles of each set, so many that
    two similar sets must share one. A group of near copies thus costs about its
    size, not its square, and no link between components is missed.
@@ -32,7 +34,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.byte_hash import mix, slice_hashes
@@ -78,13 +80,14 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def prefix_length(n: int) -> int:
-    """Shingles shown by a set of ``n``: what a similar set may lack, and ``MIN_SHARED`` more."""
-    return n // 4 + MIN_SHARED
+    """Shingles shown by a set of ``n``: what a similar set may lack, and those surely in common."""
+    return n // 4 + max(MIN_SHARED, n // 16)
 
 
 def enough(shared: str) -> F.Column:
     """Whether so many of the shown shingles allow a partner for a set of size ``n``."""
-    return F.col(shared) >= F.least(F.lit(MIN_SHARED), F.ceil(0.75 * F.col("n")))
+    return F.col(shared) >= F.least(F.greatest(F.lit(MIN_SHARED), F.floor(F.col("n") / 16)),
+                                    F.ceil(0.75 * F.col("n")))
 
 
 def similar(a: str, b: str, shared) -> F.Column:
@@ -104,18 +107,40 @@ def profiles(docs: DataFrame) -> DataFrame:
                     "doc_id long, n long, digest binary, prefix array<long>")
 
 
+def in_several(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """Rows whose ``key`` occurs more than once, with its ``count``; the rows are sent once."""
+    return rows.withColumn(count, F.count("*").over(Window.partitionBy(key))).filter(F.col(count) > 1)
+
+
+def candidates(classes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(node, n) of the nodes that may have partners."""
+    shown = prefixes.select("node", F.explode("prefix").alias("shingle"))
+    return (in_several(shown, "shingle", "nodes").groupBy("node").agg(F.count("*").alias("shared"))
+            .join(classes.select("node", "n"), "node").filter(enough("shared")).select("node", "n"))
+
+
 def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, n, shingles) for the listed nodes."""
+    """(node, n, shown, shingles) for the listed nodes; the first ``shown`` are the prefix."""
     def start():
         def whole(node, n, text):
             found = shingles(text)
             if len(found) == n:
-                yield node, n, found.view(np.int64).tolist()
+                yield node, n, prefix_length(n), found.view(np.int64).tolist()
         return whole
 
-    texts = nodes.join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes.hint("merge"), "node")
     return map_rows(texts.select("node", "n", "text"), start,
-                    "node long, n long, shingles array<long>")
+                    "node long, n long, shown int, shingles array<long>")
+
+
+def comparable_sets(sets: DataFrame) -> DataFrame:
+    """Those of ``sets`` of which others hold enough shingles: ``rest``, all but its own."""
+    own = (sets.select("node", "n", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count("*").alias("sets"), F.min("node").alias("node"), F.min("n").alias("n"))
+           .filter("sets = 1").groupBy("node", "n").agg(F.count("*").alias("own")))
+    return (sets.join(own, ["node", "n"], "left")
+            .withColumn("rest", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+            .filter("4 * rest >= 3 * n"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -127,17 +152,14 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(similar("a", "b", shared)).select("a", "b")
 
 
-def index_keys(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes that may have partners, and the (key, shingle, node) index of all nodes."""
-    shown = prefixes.select("node", F.posexplode("prefix").alias("i", "shingle"), "prefix")
-    shown = shown.select("node", "shingle", F.get("prefix", F.col("i") + 1).alias("next"))
-    classes = shown.groupBy("shingle").agg(F.count("*").alias("nodes")).filter("nodes > 1")
-    shared = stored(shown.join(classes, "shingle"), "shared-shingles")
-    nodes = shared.groupBy("node").agg(F.count("*").alias("shared")).join(
-        prefixes.select("node", "n"), "node").filter(enough("shared"))
+def shingle_index(sets: DataFrame) -> DataFrame:
+    """(key, shingle, node, n, rest) for every shown shingle that several nodes show."""
+    shown = sets.select("node", "n", "rest", "shingles", F.posexplode(
+        F.slice("shingles", F.lit(1), F.col("shown"))).alias("i", "shingle"))
+    shown = shown.select("node", "n", "rest", "shingle", F.get("shingles", F.col("i") + 1).alias("next"))
     key = F.when(F.col("nodes") <= FREQUENT, F.xxhash64("shingle")).otherwise(
         F.xxhash64("shingle", "next"))
-    return nodes.select("node", "n"), shared.select(key.alias("key"), "shingle", "node")
+    return in_several(shown, "shingle", "nodes").select(key.alias("key"), "shingle", "node", "n", "rest")
 
 
 def mixed_keys(index: DataFrame) -> DataFrame:
@@ -155,8 +177,7 @@ def rare_prefix_pairs(sets: DataFrame) -> DataFrame:
     that order, past the start of any copy that differs too much from them.
     """
     each = sets.select("node", "component", "n", F.explode("shingles").alias("key"))
-    common = each.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
-    ordered = each.join(common, "key").groupBy("node", "component", "n").agg(
+    ordered = in_several(each, "key", "sets").groupBy("node", "component", "n").agg(
         F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("by_rarity"))
     starts = (ordered.withColumn("most", F.size("by_rarity"))
               .withColumn("by_rarity", F.slice("by_rarity", 1, F.greatest(
@@ -174,17 +195,11 @@ def rare_prefix_pairs(sets: DataFrame) -> DataFrame:
             .filter(similar("a", "b", F.least("rest_a", "rest_b"))).select("a", "b").distinct())
 
 
-def near_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """(node, component) of all nodes with a link."""
-    nodes, keys = index_keys(prefixes)
+def near_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, component) of all ``nodes`` (node, n) with a link."""
     sets = stored(whole_sets(docs, nodes), "shingle-sets")
-    own = (sets.select("node", "n", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.count("*").alias("sets"), F.min("node").alias("node"), F.min("n").alias("n"))
-           .filter("sets = 1").groupBy("node", "n").agg(F.count("*").alias("own")))
-    able = (sets.select("node", "n").join(own, ["node", "n"], "left")
-            .select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("rest"))
-            .filter("4 * rest >= 3 * n"))
-    index = stored(keys.join(able, "node"), "shingle-index")
+    sets = stored(comparable_sets(sets), "comparable-sets")
+    index = stored(shingle_index(sets), "shingle-index")
 
     member = F.struct((1 - F.col("rest") / F.col("n")).alias("own"), "node", "n", "rest")
     centres = index.groupBy("key").agg(F.min(member).alias("c"), F.count("*").alias("nodes")).filter(
@@ -201,7 +216,7 @@ def near_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
         F.col("shingle").alias("key"), "node", "n", F.coalesce("component", "node").alias("component"))
     unsettled = labelled.join(mixed_keys(labelled), "key").groupBy("node", "n", "component").agg(
         F.count("*").alias("open")).filter(enough("open")).select("node", "component")
-    across = rare_prefix_pairs(sets.join(unsettled, "node"))
+    across = rare_prefix_pairs(sets.select("node", "n", "shingles").join(unsettled, "node"))
     more = stored(linked(across, sets), "near-links")
     return components(links.union(more)) if more.take(1) else found
 
@@ -209,11 +224,12 @@ def near_links(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its set size and the smallest linked ``doc_id``."""
     profile = stored(profiles(docs), "shingle-profiles")
-    classes = profile.filter("n > 0").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n", "prefix")).alias("c"))
-    classes = stored(classes.select("digest", F.col("c.doc_id").alias("node"), F.col("c.n"),
-                                    F.col("c.prefix")), "shingle-classes")
-    found = near_links(docs, classes.select("node", "n", "prefix"))
+    worded = profile.filter("n > 0").groupBy("digest")
+    classes = stored(worded.agg(F.min(F.struct("doc_id", "n")).alias("c")).select(
+        "digest", F.col("c.doc_id").alias("node"), "c.n"), "shingle-classes")
+    prefixes = worded.agg(F.min(F.struct("doc_id", "prefix")).alias("c")).select(
+        F.col("c.doc_id").alias("node"), "c.prefix")
+    found = near_links(docs, stored(candidates(classes, prefixes), "candidates"))
     named = classes.select("digest", "node").join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
     return (profile.select("doc_id", F.col("n").alias("n_shingles"), "digest")

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelspark.llm import line_overlap, ngram_join, repeated_strings
+from panelspark.llm import line_overlap, ngram_join, repeated_strings, rows
 
 
 def shingle_set(text):
@@ -59,6 +61,44 @@ def test_similar_sets_show_enough_common_shingles():
             assert common_shown >= min(ngram_join.MIN_SHARED, -(-3 * n // 4))
 
 
+def test_long_similar_sets_show_a_sixteenth_in_common(spark):
+    """For every pair of sizes, with all differences first in the order."""
+    sizes = [*range(1, 420), *range(420, 9000, 397)]
+    needed = {r.n: r.needed for r in spark.createDataFrame([(n,) for n in sizes], "n long").select(
+        "n", F.explode(F.sequence(F.lit(0), F.col("n"))).alias("needed")).filter(
+            ngram_join.enough("needed")).groupBy("n").agg(F.min("needed").alias("needed")).collect()}
+    assert all(needed[n] == n // 16 for n in sizes if n >= 13 * 16)
+    for a in sizes:
+        for b in (b for b in sizes if a <= b and 3 * b <= 4 * a):
+            shared = -(-3 * (a + b) // 7)
+            shown = min(shared, *(ngram_join.prefix_length(n) - (n - shared) for n in (a, b)))
+            assert shown >= max(needed[a], needed[b])
+
+
+def test_long_texts_that_quote_one_passage_are_no_candidates(spark):
+    """A tenth in common is more than thirteen shown shingles, but never enough."""
+    quote = " ".join(f"q{i}" for i in range(200))
+    texts = [(i, quote + "".join(f" w{i}-{j}" for j in range(1800))) for i in range(4)]
+    found = ngram_join.profiles(spark.createDataFrame(texts, "doc_id long, text string")).withColumn(
+        "node", F.col("doc_id"))
+    assert ngram_join.candidates(found, found.select("node", "prefix")).count() == 0
+
+
+def test_steps_leave_no_shuffle_files(spark, docs):
+    """Many steps need disk for one of them at a time."""
+    def files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before, setting = files(), spark.conf.get(rows.DROP_SHUFFLES)
+    rows.stored(docs.repartition(5, "doc_id"), "rows")
+    until = time.time() + 5
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(rows.DROP_SHUFFLES) == setting
+
+
 def test_one_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
