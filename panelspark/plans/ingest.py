food_prices_latest_revision: merge each batch once, without checkpoint or sampling

Symptom: food_prices_latest_revision scanned each batch up to three times and ran the merge twice before it wrote the current-state table.
Evidence: on 5 million price reports it read 36.3 million rows and 882 MB of shuffle data; the size, the touched buckets and the merge each had their own scan, range partitioning repeated the merge for its sample, and every merge was checkpointed before the write.
Fix: one pass gives both a batch's size and its buckets; rows are gathered by bucket with a rebalance instead of a sampled range; only a rewrite of the whole table is still checkpointed, because a dynamic partition overwrite keeps the old files until its tasks are done.
Effect: at 1 GB of input CPU 907 -> 576 s, shuffle 5.99 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.11 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 4352 -> 3069 s, shuffle 36.98 -> 34.73 GB, spill 0.00 -> 0.00 GB, read 25.96 -> 25.21 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1072 -> 680 s, shuffle 5.99 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.11 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -116,25 +116,24 @@ def bucketed_merge(spark: SparkSession, batch: DataFrame, path: str, key: str =
     partition column, so other buckets are never read. Also returns whether the result
     replaces the whole table.
     """
-    current = spark.read.schema(f"{ddl(batch)}, _buckets INT, _bucket INT").parquet(
-        path) if storage.exists(spark, path) else None
-    first = current.select("_buckets").first() if current is not None else None
-    stored = current.count() if first else 0
-    needed = bucket_number(stored + batch.count(), rows_per_bucket)
-    whole = first is None or needed > 2 * first[0]
-    buckets = F.lit(needed if whole else first[0])
-
-    def placed(df: DataFrame) -> DataFrame:
-        return df.select(*batch.columns, buckets.alias("_buckets"),
-                         F.pmod(F.xxhash64(key), buckets).cast("int").alias("_bucket"))
-
-    combined = placed(batch)
-    if first and whole:
-        combined = combined.union(placed(current))
-    elif first:
-        touched = [r[0] for r in combined.select("_bucket").distinct().collect()]
-        combined = combined.union(current.filter(F.col("_bucket").isin(touched)))
-    return quality.latest_revision(combined, key, order), whole
+    def placed(df: DataFrame, buckets: int) -> DataFrame:
+        return df.select(*batch.columns, F.lit(buckets).alias("_buckets"),
+                         F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket"))
+
+    current, buckets, stored = None, None, 0
+    if storage.exists(spark, path):
+        current = spark.read.schema(f"{ddl(batch)}, _buckets INT, _bucket INT").parquet(path)
+        buckets, stored = current.agg(F.max("_buckets"), F.count("*")).first()
+    # One pass over the batch tells both its size and the buckets that it touches.
+    touched = dict(map(tuple, placed(batch, buckets or 1).groupBy("_bucket").count().collect()))
+    needed = bucket_number(stored + sum(touched.values()), rows_per_bucket)
+    whole = buckets is None or needed > 2 * buckets
+
+    combined = batch
+    if buckets:
+        kept = current if whole else current.filter(F.col("_bucket").isin(list(touched)))
+        combined = batch.union(kept.select(*batch.columns))
+    return placed(quality.latest_revision(combined, key, order), needed if whole else buckets), whole
 
 
 def ddl(df: DataFrame) -> str:
@@ -145,16 +144,17 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str = "
                   order: str = "reported_at", rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Merge ``batch`` into the current-state table at ``path``: latest row per key wins.
 
-    Only buckets that the batch touches are read, merged and rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first so
-    the write does not read the files it replaces, and a lost executor's
-    tasks recompute from the checkpoint rather than from replaced files.
-    The merged rows are range-partitioned by (bucket, key) before that, so
-    each write task holds a contiguous slice of one or two buckets and writes
-    one or two files, instead of one file per bucket from every task.
+    Only buckets that the batch touches are read, merged and rewritten. A dynamic
+    partition overwrite replaces their files when all of its tasks are done, so the
+    merged rows can be read from them while they are written. Replacing the whole
+    table removes its files first; the merged rows are then checkpointed before that.
+    The rows are gathered by bucket and large buckets are split, so each write task
+    writes few files, instead of one file per bucket from every task.
     """
     merged, whole = bucketed_merge(spark, batch, path, key, order, rows_per_bucket)
-    merged = merged.repartitionByRange("_bucket", key).checkpoint()
+    merged = merged.hint("rebalance", "_bucket")
+    if whole and storage.exists(spark, path):
+        merged = merged.checkpoint()
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("_buckets", "_bucket").parquet(path))

@@ -83,6 +83,25 @@ def test_upsert_reads_only_the_buckets_its_batch_touches(spark, data_root, workd
     assert not whole and re.search(r"PartitionFilters: \[[^]]*_bucket#\d+L? (=|IN)", plan)
 
 
+def test_upsert_computes_its_batch_once_to_size_it_and_once_to_merge_it(spark, data_root, workdir):
+    """The batch repeats rows of the stored table and has reports without an id."""
+    prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.001")).food_prices
+    odd = prices.withColumns({"id": F.when(F.col("id") % 7 > 0, F.col("id")), "value": F.lit(1.5)})
+    path, computed = f"{workdir}/current", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    ingest.upsert_latest(spark, prices, path, rows_per_bucket=1000)
+    ingest.upsert_latest(spark, prices.union(odd).mapInArrow(counted, prices.schema), path,
+                         rows_per_bucket=1000)
+    assert computed.value == 2 * 2 * prices.count()
+    assert rows(ingest.read_state(spark, path, schemas.FOOD_PRICES)) == rows(
+        quality.latest_revision(prices.union(odd)))
+
+
 def test_buckets_follow_the_size_of_the_table(spark, data_root, workdir):
     prices = PanelInputs.load(spark, os.path.join(data_root, "sf0.001")).food_prices
     path, numbers = f"{workdir}/current", []
