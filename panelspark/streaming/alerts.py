@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark import schemas
-from panelspark.functions import exact_sum, mean_from_sums, number_count, percent_change
+from panelspark.functions import (
+    exact_sum,
+    mean_from_sums,
+    number_count,
+    percent_change,
+    safe_ratio,
+)
 from panelspark.sources import storage
 from panelspark.streaming.annual import run_stream, stream_source, table_stream_path
 from panelspark.streaming.weekly import MAX_LATENESS_DAYS, classify
@@ -49,9 +55,17 @@ def with_base(cells: DataFrame) -> DataFrame:
 
 
 def rises(weeks: DataFrame) -> DataFrame:
-    """``ALERTS`` among weeks with their base; whole cents compare exactly."""
-    priced = weeks.select(*CELL, mean_from_sums("units", "n", 2).alias("price"),
-                          mean_from_sums("base_units", "base_n", 2).alias("base_price"))
+    """``ALERTS`` among weeks with their base; whole cents compare exactly.
+
+    Exact means cost far more than plain ones. Rounding to cents moves a mean by half a
+    cent at most, so weeks that are clearly below the rise by plain means are left out first.
+    """
+    mean, base = (safe_ratio(F.col(total).cast("double"), F.col(count))
+                  for total, count in (("units", "n"), ("base_units", "base_n")))
+    near = mean > base * (1 + (MIN_RISE_PCT - 1) / 100) - 0.02
+    priced = weeks.filter(near).select(
+        *CELL, mean_from_sums("units", "n", 2).alias("price"),
+        mean_from_sums("base_units", "base_n", 2).alias("base_price"))
     cents, base_cents = (F.rint(F.col(c) * 100).cast("long") for c in ("price", "base_price"))
     rise = percent_change(F.col("price"), F.col("base_price"))
     return priced.filter((base_cents > 0) & (cents * 100 > base_cents * (100 + MIN_RISE_PCT))

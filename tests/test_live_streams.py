@@ -1,6 +1,9 @@
 """Streams that correct and expire, batch by batch and across restarts."""
 
 import os
+import random
+from datetime import datetime
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from panel_fixture import rows
 from pyspark.sql import functions as F
@@ -68,3 +71,30 @@ def test_each_alert_is_given_once_and_old_weeks_are_forgotten(spark, data_root,
     assert late.count() == classified.filter("NOT on_time").count()
     kept = storage.read_published(spark, f"{workdir}/out/cells", alerts.CELLS)
     assert kept.groupBy("category_code", "region_code").count().agg(F.max("count")).first()[0] <= 8
+
+
+def test_rises_compare_rounded_means_exactly_and_skip_weeks_clearly_below(spark):
+    """Made-up sums around the limit, beside empty, negative and very large ones."""
+    rng, week = random.Random(5), datetime(2020, 1, 6)
+    sums = [(None, 0, Decimal(5), 1), (Decimal(5), 1, None, None), (Decimal(5), 1, None, 0),
+            (Decimal(5), 1, Decimal(0), 3), (Decimal(-4), 1, Decimal(-5), 1), (Decimal(11), 1, Decimal(10), 1),
+            (Decimal("9999999999999.99"), 1, Decimal("9090909090909.08"), 1)]
+    for _ in range(3000):
+        n, base_n, base = rng.randint(1, 7), rng.randint(1, 7), rng.randint(0, rng.choice([60, 90000]))
+        sums.append((Decimal(base * 11 + rng.randint(-25, 25)) * n / 10000, n, Decimal(base) * base_n / 1000, base_n))
+    expected = []
+    for i, (units, n, base_units, base_n) in enumerate(sums):
+        if units is not None and base_units is not None:
+            price, base = (Decimal(t / c).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+                           for t, c in ((units, n), (base_units, base_n)))
+            if base > 0 and price * 100 > base * 110:
+                expected.append((i, float(price), float(base)))
+    # No exact mean can be taken of this sum: it is only passed over as no rise.
+    sums.append((Decimal(10) ** 24, 1, Decimal(10) ** 25, 1))
+    weeks = spark.createDataFrame(
+        [(i, "R1", week, *s) for i, s in enumerate(sums)],
+        "category_code INT, region_code STRING, week_start TIMESTAMP_NTZ, units DECIMAL(38,12), n BIGINT,"
+        " base_units DECIMAL(38,12), base_n BIGINT")
+    got = alerts.rises(weeks)
+    assert 300 < len(expected) < 2700
+    assert rows(got.select("category_code", "price", "base_price")) == rows(spark.createDataFrame(expected))
