op7_secret_scan: search texts only for patterns that can match

Symptom: op7_secret_scan spent 201 of its 213 CPU seconds per GB in Python, nearly all in regular expressions.
Evidence: profiled on 39 MB of texts, five patterns took 25 to 63 ns at every character, because each begins with a choice of characters or ignores case; 195 of 12,000 texts held an operator at all.
Fix: operators and calls are searched for by patterns that begin with a fixed character; assignments only in texts that hold an operator and one of the names; hexadecimal strings only where a long run of such digits exists.
Effect: at 0.6 GB of input CPU 328 -> 145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2073 -> 455 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 169 -> 133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,8 +37,15 @@ ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-
-OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])[:=](?![=:/])")
+#: What every ``ASSIGN`` match has in it, in lower case.
+ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
+#: Turns hexadecimal digits into "x" and all other bytes into spaces.
+HEX_DIGITS = bytes(ord("x" if chr(b) in "0123456789abcdef" else " ") for b in range(256))
+
+#: The operators ``=>``, ``:=``, ``:`` and ``=``. Each pattern begins with a fixed character,
+#: because texts are searched for that many times faster than for a choice of characters.
+OPERATORS = (re.compile(r":(?:=|(?<![=!<>:]:)(?![=:/]))"),
+             re.compile(r"=(?<!:=)(?:>|(?<![=!<>]=)(?![=:/]))"))
 NAME = re.compile(r"""([A-Za-z_$][\w$.-]{0,79})["'\]]{0,2}[ \t]{0,8}$""", re.ASCII)
 #: A declared name and its type, up to the operator.
 TYPED = re.compile(
@@ -50,8 +57,8 @@ TYPED = re.compile(
     re.ASCII)
 TYPES = {"str", "string", "byte", "bytes", "char", "varchar", "varchar2", "nvarchar", "text"}
 TYPED_CHARS = 200
-#: A call that pairs a name with a value, up to the value.
-NAMED_ARGUMENT = re.compile(r"""\w\(\s*+["']([A-Za-z_][\w.-]{0,79})["']\s*+,\s*+(?=[A-Za-z]{0,2}["'])""")
+#: A call that pairs a name with a value, from its bracket up to the value.
+NAMED_ARGUMENT = re.compile(r"""\((?<=\w\()\s*+["']([A-Za-z_][\w.-]{0,79})["']\s*+,\s*+(?=[A-Za-z]{0,2}["'])""")
 #: What may stand before a value: spaces, a comment, a bracket, a line break before a string.
 GAP = re.compile(r"""(?:[ \t]|/\*[^*\n]*+\*/)*+"""
                  r"""(?:\(?[ \t]*+\\?\n[ \t]*+(?=(["'])[^"'\n]*+\1(?!\s*+[:=]))|\([ \t]*+(?=["']))?""")
@@ -81,10 +88,25 @@ MIN_SCORE = 3
 MIN_LITERAL_CHARS = 6
 
 
+def may_assign(text: str) -> bool:
+    """Whether ``ASSIGN`` can match at all; most texts are told apart without a search for it."""
+    if ":" not in text and "=" not in text:
+        return False
+    lower = text.lower()
+    return any(word in lower for word in ASSIGN_WORDS)
+
+
+def has_long_hex(text: str) -> bool:
+    return b"x" * 24 in text.encode("utf-8", "replace").translate(HEX_DIGITS)
+
+
 def pattern_findings(text: str) -> list[tuple[int, int, str]]:
-    found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = []
+    if may_assign(text):
+        found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
+    if has_long_hex(text):
+        found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     return found
 
 
@@ -155,8 +177,9 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
 
 def assignments(text: str) -> list[tuple[list[str], list[tuple[int, int, bool]]]]:
     """Names and the parts of the value they receive, in the order of the text."""
-    places = [(op.start(), op.end(), receivers(text, op), op[0]) for op in OPERATOR.finditer(text)]
-    places += [(m.start(), m.end(), [m[1]], "(") for m in NAMED_ARGUMENT.finditer(text)]
+    places = [(op.start(), op.end(), receivers(text, op), op[0])
+              for operator in OPERATORS for op in operator.finditer(text)]
+    places += [(m.start() - 1, m.end(), [m[1]], "(") for m in NAMED_ARGUMENT.finditer(text)]
     found, read, block_end = [], 0, 0
     for start, at, names, operator in sorted(places):
         if not names:

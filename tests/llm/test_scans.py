@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import time
 
 from panelspark.llm import decontaminate, license_scan, main_text, quality, secrets
@@ -66,6 +67,23 @@ def test_secrets_in_all_kinds_of_values():
         assert found == set(expected), text
 
 
+def test_texts_are_searched_only_for_patterns_that_can_match(monkeypatch):
+    """Made-up pieces: the quick tests before a search lose no finding."""
+    one_pass = re.compile(r"=>|:=|(?<![=!<>:])[:=](?![=:/])")
+    pieces = ["passWord", "Secret", "\u017fecret", "TOKEN", "api_Key", "apikey", "0123456789ab", "cdef01234567",
+              "f", "G", ":", "=", ">", "!", "/", "'", " ", "\n", "\u0130", "\u6f22", "\ud800", "A1b2C3"]
+    rng = random.Random(3)
+    for _ in range(20000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 12)))
+        assert sorted(m.span() for p in secrets.OPERATORS for m in p.finditer(text)) == [
+            m.span() for m in one_pass.finditer(text)], text
+        assert secrets.may_assign(text) or not secrets.ASSIGN.search(text), text
+        assert secrets.has_long_hex(text) == bool(secrets.HEX.search(text)), text
+    monkeypatch.setattr(secrets, "ASSIGN", None)
+    monkeypatch.setattr(secrets, "HEX", None)
+    assert secrets.pattern_findings("Note: the deed was faded = 12 decades \u00e9") == []
+
+
 def test_secret_scan_takes_time_in_proportion_to_the_text():
     """Long made-up chains of constants, joined values, open quotes and nested blocks."""
     chain = "\n".join(f"k{i} = k{i + 1}" for i in range(20000)) + '\nk20000 = "Zx81kq02Lm"\npassword = k0'
